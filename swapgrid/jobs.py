@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapgrid.operators import labels, staging, trades
-from swapgrid.sources.tables import read_table
+from swapgrid import params, schemas
+from swapgrid.operators import labels, marts, ml, quality, staging, trades
+from swapgrid.session import new_run_dir
+from swapgrid.sources.tables import read_table, table_path, validate_schema
 
 
 # ---------------------------------------------------------------- inputs
@@ -132,3 +134,114 @@ def attach_fee_recipient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades_table(spark, data_dir)
+
+
+# ---------------------------------------------------------------- marts over trades
+
+def volume_by_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.volume_by_protocol(trades_table(spark, data_dir))
+
+
+def orderflow_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.orderflow_signals(trades_table(spark, data_dir))
+
+
+def noise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.noise_summary(trades_table(spark, data_dir))
+
+
+def volume_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.volume_totals(volume_by_protocol(spark, data_dir))
+
+
+def trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.trade_stats(trades_table(spark, data_dir))
+
+
+def signal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.signal_totals(orderflow_signals(spark, data_dir))
+
+
+def protocol_volume_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.rank_protocols(volume_by_protocol(spark, data_dir), "clean_volume_quote_stable")
+
+
+def protocol_signal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.rank_protocols(orderflow_signals(spark, data_dir), "interesting_volume_quote_stable")
+
+
+def qc_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.qc_kpis(trades_table(spark, data_dir))
+
+
+def run_meta(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.run_meta(trades_table(spark, data_dir), source="trades", source_kind="warehouse")
+
+
+# ---------------------------------------------------------------- evaluation of exported trades
+
+def eval_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validate_schema(spark.read.parquet(table_path(data_dir, "eval_trades")), schemas.EVAL_TRADE)
+
+
+def read_eval_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eval_trades(spark, data_dir)
+
+
+def annotate_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labels.annotate_trades(eval_trades(spark, data_dir))
+
+
+def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.label_distribution(annotate_trades(spark, data_dir))
+
+
+def volume_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.volume_impact(annotate_trades(spark, data_dir))
+
+
+def dust_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dust_threshold_sweep(eval_trades(spark, data_dir))
+
+
+def qc_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.qc_scorecard(eval_trades(spark, data_dir))
+
+
+def orderflow_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orderflow_summary(eval_trades(spark, data_dir))
+
+
+def peer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.peer_features(eval_trades(spark, data_dir))
+
+
+def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.feature_frame(eval_trades(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = ml.stratified_split(feature_frame(spark, data_dir), "is_noisy", params.NOISE_SEED)
+    return ml.split_counts(split, "is_noisy")
+
+
+def _classifier(spark: SparkSession, data_dir: str, label: str, seed: int):
+    model_path = new_run_dir(spark, f"model-{label}")
+    return ml.train_label_classifier(feature_frame(spark, data_dir), label, seed, model_path=model_path)
+
+
+def noise_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _classifier(spark, data_dir, "is_noisy", params.NOISE_SEED)[2]
+
+
+def orderflow_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _classifier(spark, data_dir, "is_orderflow_interesting", params.ORDERFLOW_SEED)[2]
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    predictions = _classifier(spark, data_dir, "is_noisy", params.NOISE_SEED)[1]
+    return ml.classification_metrics(predictions)
+
+
+def rubric_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return noise_classifier(spark, data_dir)
