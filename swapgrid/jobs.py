@@ -9,10 +9,14 @@ collects data to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swapgrid import params, schemas
-from swapgrid.operators import labels, marts, ml, quality, staging, trades
-from swapgrid.session import new_run_dir
+from swapgrid.operators import (checks, decode, history, inference, ingest, labels, listings, marts, ml,
+                                quality, staging, trades)
+from swapgrid.plans import enrich, publish, transform
+from swapgrid.session import materialize, new_run_dir
+from swapgrid.sources import stores, tables
 from swapgrid.sources.tables import read_table, table_path, validate_schema
 
 
@@ -245,3 +249,183 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rubric_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return noise_classifier(spark, data_dir)
+
+
+# ---------------------------------------------------------------- decoding landed logs
+
+def _catalogue(spark: SparkSession, data_dir: str):
+    return read_table(spark, data_dir, "pools"), read_table(spark, data_dir, "chains")
+
+
+def parse_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode.parse_logs(read_table(spark, data_dir, "swap_logs"))
+
+
+def attach_pool_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode.attach_pool_metadata(read_table(spark, data_dir, "swap_logs"), *_catalogue(spark, data_dir))
+
+
+def decode_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode.decode_swaps(read_table(spark, data_dir, "swap_logs"), *_catalogue(spark, data_dir))
+
+
+def decode_v2_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode.decode_family(read_table(spark, data_dir, "swap_logs"), *_catalogue(spark, data_dir), "v2")
+
+
+def decode_v3_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode.decode_family(read_table(spark, data_dir, "swap_logs"), *_catalogue(spark, data_dir), "v3")
+
+
+# ---------------------------------------------------------------- statistical tests over trades
+
+def wilson_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.wilson_rates(trades_table(spark, data_dir))
+
+
+def bootstrap_mean_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.bootstrap_mean_ci(trades_table(spark, data_dir))
+
+
+def bootstrap_noise_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.bootstrap_noise_share(trades_table(spark, data_dir))
+
+
+def mann_whitney_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.mann_whitney_volume(trades_table(spark, data_dir).select(
+        "volume_quote_stable", "is_orderflow_interesting"))
+
+
+def builder_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.builder_crosstab(trades_table(spark, data_dir))
+
+
+def chi2_builder(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.chi2_builder(trades_table(spark, data_dir))
+
+
+def stat_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.stat_tests(materialize(trades_table(spark, data_dir), "trades"))
+
+
+# ---------------------------------------------------------------- stores and runs
+
+def read_raw_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stores.read_raw_swaps(spark, table_path(data_dir, "raw_swaps"))
+
+
+def _enriched_store(spark: SparkSession, data_dir: str) -> str:
+    store = new_run_dir(spark, "blocks")
+    enrich.enrich_blocks(spark, read_table(spark, data_dir, "raw_swaps"),
+                         read_table(spark, data_dir, "block_headers"), read_table(spark, data_dir, "chains"),
+                         store)
+    return store
+
+
+def enrich_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stores.read_raw_blocks(spark, _enriched_store(spark, data_dir))
+
+
+def write_blocks(spark: SparkSession, data_dir: str, chain: str = "ethereum") -> DataFrame:
+    store = _enriched_store(spark, data_dir)
+    rows = enrich.block_store_rows(read_table(spark, data_dir, "raw_swaps"),
+                                   read_table(spark, data_dir, "block_headers"),
+                                   read_table(spark, data_dir, "chains"))
+    stores.write_blocks(rows.where(F.col("chain") == chain), store)
+    return stores.read_raw_blocks(spark, store)
+
+
+def read_raw_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stores.read_raw_blocks(spark, _enriched_store(spark, data_dir))
+
+
+def _warehouse(spark: SparkSession, data_dir: str) -> str:
+    warehouse = new_run_dir(spark, "warehouse")
+    transform.transform_warehouse(spark, table_path(data_dir, "raw_swaps"), _enriched_store(spark, data_dir),
+                                  warehouse)
+    return warehouse
+
+
+def transform_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{_warehouse(spark, data_dir)}/trades")
+
+
+def read_labelled_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_labelled_trades(spark, f"{_warehouse(spark, data_dir)}/trades")
+
+
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.publish_snapshot(spark, trades_table(spark, data_dir), new_run_dir(spark, "snapshot"))
+
+
+def trades_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    combined = history.combined_swap_store(read_table(spark, data_dir, "raw_swaps"),
+                                           read_table(spark, data_dir, "swap_logs"),
+                                           *_catalogue(spark, data_dir))
+    return trades.canonical_trades(staging.stage_swaps(combined), staged_blocks_for_trades(spark, data_dir))
+
+
+# ---------------------------------------------------------------- incremental ingest
+
+def _ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.pending_ranges(*_catalogue(spark, data_dir), read_table(spark, data_dir, "checkpoints"),
+                                 read_table(spark, data_dir, "block_headers"))
+
+
+def pending_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ranges(spark, data_dir).drop("family")
+
+
+def chunk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.chunk_counts(read_table(spark, data_dir, "swap_logs"), _ranges(spark, data_dir))
+
+
+def logs_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.logs_in_range(read_table(spark, data_dir, "swap_logs"), _ranges(spark, data_dir))
+
+
+def advance_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.advance_checkpoints(read_table(spark, data_dir, "checkpoints"), _ranges(spark, data_dir))
+
+
+# ---------------------------------------------------------------- data tests
+
+def check_pool_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_pool_catalog(*_catalogue(spark, data_dir))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = trades_table(spark, data_dir)
+    return checks.check_not_null({
+        "staged_swaps": staged_swaps(spark, data_dir), "trades": table, "trades_mart": table,
+        "volume_by_protocol": marts.volume_by_protocol(table), "orderflow_signals": marts.orderflow_signals(table),
+    })
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_accepted_values({"staged_swaps": staged_swaps(spark, data_dir),
+                                         "trades": trades_table(spark, data_dir)})
+
+
+# ---------------------------------------------------------------- listings and views
+
+def trade_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.trade_listing(trades_table(spark, data_dir))
+
+
+def orderflow_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.orderflow_trades(trades_table(spark, data_dir))
+
+
+def flagged_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.flagged_trades(listings.orderflow_trades(trades_table(spark, data_dir)))
+
+
+def qc_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = materialize(trades_table(spark, data_dir), "trades")
+    sweep_input = table.select("chain", "tx_hash", "pool_address", "trader", "direction", "amount_sold",
+                               "amount_bought", "volume_quote_stable",
+                               F.col("volume_quote_stable").isNotNull().alias("quote_is_stable"),
+                               "block_number", "log_index", "fee_recipient")
+    return listings.qc_views(quality.qc_kpis(table), inference.stat_tests(table),
+                             quality.dust_threshold_sweep(sweep_input))

@@ -65,3 +65,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def data_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Used before a result feeds several jobs: it is computed once, later reads
+    prune columns at the scan, and the lineage is cut, so a lost executor
+    costs a re-read instead of a recomputation.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from swapgrid import schemas
@@ -51,3 +52,17 @@ def validate_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     if problems:
         raise ValueError("input does not match the declared schema: " + "; ".join(problems))
     return conform(df, schema)
+
+
+def read_labelled_trades(spark: SparkSession, path: str) -> DataFrame:
+    """Scoring columns of a stored trades table; fails when ``is_clean`` is absent.
+
+    Only the listed columns are read (column pruning reaches the scan); other
+    absent columns read as NULL.
+    """
+    df = spark.read.parquet(path)
+    if "is_clean" not in df.columns:
+        raise ValueError(f"{path} has no is_clean column; it is not a labelled trades table")
+    present = set(df.columns)
+    return df.select(*[F.col(c) if c in present else F.lit(None).alias(c)
+                       for c in schemas.LABELLED_TRADE_COLUMNS])
