@@ -368,8 +368,10 @@ def trades_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental ingest
 
 def _ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.pending_ranges(*_catalogue(spark, data_dir), read_table(spark, data_dir, "checkpoints"),
-                                 read_table(spark, data_dir, "block_headers"))
+    """Pending ranges, fixed for the run: one row per catalogue pool, so collected and re-created."""
+    ranges = ingest.pending_ranges(*_catalogue(spark, data_dir), read_table(spark, data_dir, "checkpoints"),
+                                   read_table(spark, data_dir, "block_headers"))
+    return spark.createDataFrame(ranges.collect(), ranges.schema)
 
 
 def pending_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

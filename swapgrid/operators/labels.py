@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapgrid import params
-from swapgrid.functions.frames import bounded_broadcast
 from swapgrid.schemas import LABEL_COLUMNS
 
 KNOWN = list(params.KNOWN_DIRECTIONS)
@@ -144,7 +143,9 @@ def annotate_trades(trades: DataFrame, dust_usdc: float = params.DUST_USDC,
     Strict self-churn; rows without a block group together for burst counts and
     take no part in sandwiches; a NULL log index sorts as 0.  Rows without a
     block may form one large group, so their counts come from a two-level
-    aggregate joined back instead of a window.
+    aggregate joined back instead of a window (one stats row per chain and
+    pool; AQE broadcasts it when its measured size is small and splits a
+    skewed partition otherwise).
     """
     base = trades
     if "amount_sold" not in base.columns:
@@ -167,8 +168,8 @@ def annotate_trades(trades: DataFrame, dust_usdc: float = params.DUST_USDC,
     stats = per_tx.groupBy("chain", "pool_address").agg(
         F.sum("_n").alias("same_block_pool_swap_count"),
         F.count(F.lit(1)).alias("same_block_pool_tx_count"))
-    stats = bounded_broadcast(stats.select(F.col("chain").alias("_c"), F.col("pool_address").alias("_p"),
-                                           "same_block_pool_swap_count", "same_block_pool_tx_count"))
+    stats = stats.select(F.col("chain").alias("_c"), F.col("pool_address").alias("_p"),
+                         "same_block_pool_swap_count", "same_block_pool_tx_count")
     pending = (pending.join(stats, pending["chain"].eqNullSafe(stats["_c"])
                             & pending["pool_address"].eqNullSafe(stats["_p"]), "left")
                .drop("_c", "_p")

@@ -1,62 +1,11 @@
 -- Canonical trades: labelled staged swaps with the block builder attached.
-WITH s AS ({staged_swaps}),
-scaled AS (
-  SELECT *,
-    CAST(CAST(amount_sold_raw AS VARCHAR) AS DOUBLE) / power(10.0, sold_decimals) AS amount_sold,
-    CAST(CAST(amount_bought_raw AS VARCHAR) AS DOUBLE) / power(10.0, bought_decimals) AS amount_bought,
-    abs(CAST(CAST(amount0_raw AS VARCHAR) AS DOUBLE) / power(10.0, token0_decimals)) AS amount0_abs,
-    abs(CAST(CAST(amount1_raw AS VARCHAR) AS DOUBLE) / power(10.0, token1_decimals)) AS amount1_abs
-  FROM s
-),
-priced AS (
-  SELECT *,
-    CASE WHEN amount0_abs > 0 AND amount1_abs > 0 THEN amount1_abs / amount0_abs END AS price_token1_per_token0,
-    amount0_abs AS volume_token0,
-    CASE WHEN quote_is_stable AND quote_token = 'token0' THEN amount0_abs
-         WHEN quote_is_stable AND quote_token = 'token1' THEN amount1_abs END AS volume_quote_stable
-  FROM scaled
-),
-windowed AS (
-  SELECT *,
-    coalesce(quote_is_stable AND volume_quote_stable IS NOT NULL AND volume_quote_stable < 1.0, false)
-      OR coalesce(amount_sold < 1e-6 AND amount_bought < 1e-6, false) AS is_dust,
-    count(*) OVER (PARTITION BY chain, tx_hash, pool_address, trader) AS churn_n,
-    count(DISTINCT direction) OVER (PARTITION BY chain, tx_hash, pool_address, trader) AS churn_dirs,
-    count(*) OVER (PARTITION BY chain, tx_hash) AS same_tx_swap_count,
-    count(*) OVER (PARTITION BY chain, block_number, pool_address) AS same_block_pool_swap_count,
-    count(DISTINCT tx_hash) OVER (PARTITION BY chain, block_number, pool_address) AS same_block_pool_tx_count,
-    lag(direction) OVER bp AS prev_dir,
-    lead(direction) OVER bp AS next_dir
-  FROM priced
-  WINDOW bp AS (PARTITION BY chain, block_number, pool_address ORDER BY log_index, tx_hash)
-),
-middles AS (
-  SELECT *,
-    coalesce(direction IN ('0_to_1', '1_to_0') AND prev_dir IN ('0_to_1', '1_to_0')
-             AND prev_dir = next_dir AND prev_dir <> direction, false) AS is_middle
-  FROM windowed
-),
-flagged AS (
-  SELECT *,
-    coalesce(churn_n >= 2 AND churn_dirs >= 2 AND direction IN ('0_to_1', '1_to_0'), false) AS is_self_churn,
-    same_tx_swap_count >= 2 AS is_multi_swap_tx,
-    same_block_pool_swap_count >= 2 AND same_block_pool_tx_count >= 2 AS is_same_block_pool_burst,
-    is_middle
-      OR coalesce(lag(is_middle) OVER bp, false)
-      OR coalesce(lead(is_middle) OVER bp, false) AS is_potential_sandwich_leg
-  FROM middles
-  WINDOW bp AS (PARTITION BY chain, block_number, pool_address ORDER BY log_index, tx_hash)
-),
-blocks AS ({staged_blocks})
 SELECT f.chain, f.chain_id, f.protocol, f.pool_address, f.token0_symbol || '/' || f.token1_symbol AS pool,
        f.block_number, CAST(NULL AS TIMESTAMP) AS block_time, f.tx_hash, f.log_index, f.trader,
        f.token_sold, f.token_bought, f.amount_sold, f.amount_bought, f.amount_sold_raw, f.amount_bought_raw,
        f.price_token1_per_token0, f.volume_token0, f.volume_quote_stable,
-       f.is_dust, f.is_self_churn, NOT f.is_dust AND NOT f.is_self_churn AS is_clean,
+       f.is_dust, f.is_self_churn, f.is_clean,
        f.same_tx_swap_count, f.is_multi_swap_tx, f.same_block_pool_swap_count, f.same_block_pool_tx_count,
-       f.is_same_block_pool_burst, f.is_potential_sandwich_leg,
-       f.is_multi_swap_tx OR f.is_same_block_pool_burst OR f.is_potential_sandwich_leg OR f.is_self_churn
-         AS is_orderflow_interesting,
+       f.is_same_block_pool_burst, f.is_potential_sandwich_leg, f.is_orderflow_interesting,
        b.fee_recipient, f.token0_symbol, f.token1_symbol, f.direction, f.fee_tier
-FROM flagged f
-LEFT JOIN blocks b ON b.chain = f.chain AND b.block_number = f.block_number
+FROM ({labelled_swaps}) f
+LEFT JOIN ({staged_blocks}) b ON b.chain = f.chain AND b.block_number = f.block_number

@@ -1,0 +1,2 @@
+SELECT chain, tx_hash, log_index, same_block_pool_swap_count, same_block_pool_tx_count, is_same_block_pool_burst
+FROM ({labelled_swaps})

@@ -1,0 +1 @@
+SELECT chain, tx_hash, log_index, is_clean FROM ({labelled_swaps})

@@ -1,0 +1 @@
+SELECT chain, tx_hash, log_index, is_dust FROM ({labelled_swaps})

@@ -1,0 +1 @@
+SELECT chain, tx_hash, log_index, is_orderflow_interesting FROM ({labelled_swaps})

@@ -1,0 +1 @@
+SELECT chain, tx_hash, log_index, same_tx_swap_count, is_multi_swap_tx FROM ({labelled_swaps})

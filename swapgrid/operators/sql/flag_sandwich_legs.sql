@@ -1,0 +1 @@
+SELECT chain, tx_hash, log_index, is_potential_sandwich_leg FROM ({labelled_swaps})

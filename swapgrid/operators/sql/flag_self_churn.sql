@@ -1,0 +1,2 @@
+SELECT chain, tx_hash, log_index, churn_n AS swaps_in_tx_pool, churn_dirs AS distinct_directions, is_self_churn
+FROM ({labelled_swaps})

@@ -1,0 +1 @@
+SELECT chain, tx_hash, log_index, volume_token0, volume_quote_stable FROM ({labelled_swaps})

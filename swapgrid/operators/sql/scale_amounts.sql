@@ -1,0 +1 @@
+SELECT chain, tx_hash, log_index, amount_sold, amount_bought, amount0_abs, amount1_abs FROM ({labelled_swaps})

@@ -1,0 +1 @@
+SELECT chain, tx_hash, log_index, price_token1_per_token0 FROM ({labelled_swaps})

@@ -1,0 +1 @@
+SELECT * FROM ({canonical_trades})
