@@ -70,75 +70,78 @@ def complement_word(word: Column) -> Column:
     return F.translate(word, "0123456789abcdef", "fedcba9876543210")
 
 
-def with_word_digits(df: DataFrame, word: Column, prefix: str,
-                     add_one: Column | None = None) -> DataFrame:
-    """Add ``{prefix}0..{prefix}9``: base-10^8 digits (least significant first) of a word.
+def _layer(df: DataFrame, new: dict[str, str], drop: set[str] = frozenset()) -> DataFrame:
+    """One projection step: add SQL expressions ``new`` and drop the intermediates they consumed.
 
-    ``add_one`` (0/1 per row) adds one to the word, which together with
-    :func:`complement_word` gives the magnitude of a negative word.
+    Expressions are SQL text, parsed once on the JVM side: building hundreds of
+    small arithmetic Columns one by one from Python costs a round trip each.
     """
-    limb_names = [f"{prefix}_l{j}" for j in range(LIMBS)]
-    df = df.withColumns({
-        name: F.conv(F.substring(word, 64 - 8 * (j + 1) + 1, 8), 16, 10).cast("bigint")
-        for j, name in enumerate(limb_names)
-    })
+    df = df.withColumns({name: F.expr(sql) for name, sql in new.items()})
+    return df.drop(*sorted(drop)) if drop else df
+
+
+def with_word_digits(df: DataFrame, words: dict[str, tuple[str, str | None]]) -> DataFrame:
+    """Add ``{prefix}0..{prefix}9``: base-10^8 digits (least significant first) of each word.
+
+    ``words`` maps a prefix to (name of a 64-digit hex word column, name of an
+    add-one 0/1 column or None).  The add-one flag, together with
+    :func:`complement_word`, gives the magnitude of a negative word.  All words
+    advance together, one projection per carry step.
+    """
+    limbs = {f"{p}_l{j}": f"CAST(conv(substring(`{word}`, {64 - 8 * (j + 1) + 1}, 8), 16, 10) AS BIGINT)"
+             for p, (word, _) in words.items() for j in range(LIMBS)}
+    df = _layer(df, limbs)
     sums = {}
+    for p, (_, add_one) in words.items():
+        for k in range(DIGITS):
+            terms = [f"`{p}_l{j}` * {_POW2_DIGITS[j][k]}L" for j in range(LIMBS) if _POW2_DIGITS[j][k]]
+            if k == 0 and add_one is not None:
+                terms.append(f"CAST(`{add_one}` AS BIGINT)")
+            sums[f"{p}_s{k}"] = " + ".join(terms) if terms else "0L"
+    df = _layer(df, sums, drop=set(limbs))
     for k in range(DIGITS):
-        terms = [F.col(limb_names[j]) * F.lit(_POW2_DIGITS[j][k])
-                 for j in range(LIMBS) if _POW2_DIGITS[j][k]]
-        total = terms[0] if terms else F.lit(0).cast("bigint")
-        for term in terms[1:]:
-            total = total + term
-        if k == 0 and add_one is not None:
-            total = total + add_one.cast("bigint")
-        sums[f"{prefix}_s{k}"] = total
-    df = df.withColumns(sums).drop(*limb_names)
-    carry = None
-    for k in range(DIGITS):
-        running = F.col(f"{prefix}_s{k}") if carry is None else F.col(f"{prefix}_s{k}") + F.col(carry)
-        df = df.withColumn(f"{prefix}_t{k}", running)
-        df = df.withColumns({
-            f"{prefix}{k}": F.col(f"{prefix}_t{k}") % F.lit(BASE),
-            f"{prefix}_c{k}": _div(F.col(f"{prefix}_t{k}"), BASE),
-        })
-        drop = [f"{prefix}_t{k}", f"{prefix}_s{k}"] + ([carry] if carry else [])
-        df = df.drop(*drop)
-        carry = f"{prefix}_c{k}"
-    return df.drop(carry)
+        step, used = {}, set()
+        for p in words:
+            running = f"(`{p}_s{k}` + `{p}_c{k - 1}`)" if k else f"`{p}_s{k}`"
+            step[f"{p}{k}"] = f"{running} % {BASE}L"
+            if k < DIGITS - 1:
+                step[f"{p}_c{k}"] = f"{running} div {BASE}L"
+            used |= {f"{p}_s{k}", f"{p}_c{k - 1}"}
+        df = _layer(df, step, drop=used)
+    return df
 
 
 def digits_text(prefix: str) -> Column:
     """Decimal text of the digits ``{prefix}0..9`` with no leading zeros ('0' for zero)."""
-    padded = F.concat(*[F.lpad(F.col(f"{prefix}{k}").cast("string"), 8, "0")
-                        for k in reversed(range(DIGITS))])
-    return F.regexp_replace(padded, r"^0+(?=.)", "")
+    padded = ", ".join(f"lpad(CAST(`{prefix}{k}` AS STRING), 8, '0')" for k in reversed(range(DIGITS)))
+    return F.expr(f"regexp_replace(concat({padded}), '^0+(?=.)', '')")
 
 
 def digit_columns(prefix: str) -> list[str]:
     return [f"{prefix}{k}" for k in range(DIGITS)]
 
 
-def with_digit_difference(df: DataFrame, a: str, b: str, out: str) -> DataFrame:
-    """Add ``{out}0..9`` = digits of |a - b| and ``{out}_sign`` in {-1, 0, 1}."""
-    diffs = {f"{out}_d{k}": F.col(f"{a}{k}") - F.col(f"{b}{k}") for k in range(DIGITS)}
-    df = df.withColumns(diffs)
-    sign = F.coalesce(*[F.when(F.col(f"{out}_d{k}") != 0, F.signum(F.col(f"{out}_d{k}")).cast("int"))
-                        for k in reversed(range(DIGITS))], F.lit(0))
-    df = df.withColumn(f"{out}_sign", sign)
-    borrow = None
+def with_digit_difference(df: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add ``{out}0..9`` = digits of |a - b| and ``{out}_sign`` in {-1, 0, 1} for each out -> (a, b)."""
+    first = {}
+    for out, (a, b) in pairs.items():
+        diff = [f"(`{a}{k}` - `{b}{k}`)" for k in range(DIGITS)]
+        for k in range(DIGITS):
+            first[f"{out}_d{k}"] = diff[k]
+        branches = " ".join(f"WHEN {diff[k]} <> 0 THEN CAST(signum({diff[k]}) AS INT)"
+                            for k in reversed(range(DIGITS)))
+        first[f"{out}_sign"] = f"CASE {branches} ELSE 0 END"
+    df = _layer(df, first)
     for k in range(DIGITS):
-        value = F.col(f"{out}_d{k}") * F.col(f"{out}_sign")
-        if borrow is not None:
-            value = value - F.col(borrow)
-        df = df.withColumn(f"{out}_t{k}", value)
-        df = df.withColumns({
-            f"{out}{k}": F.when(F.col(f"{out}_t{k}") < 0, F.col(f"{out}_t{k}") + F.lit(BASE))
-                          .otherwise(F.col(f"{out}_t{k}")),
-            f"{out}_b{k}": F.when(F.col(f"{out}_t{k}") < 0, F.lit(1)).otherwise(F.lit(0)),
-        })
-        df = df.drop(f"{out}_t{k}", f"{out}_d{k}", *([borrow] if borrow else []))
-        borrow = f"{out}_b{k}"
-    return df.drop(borrow)
+        step, used = {}, set()
+        for out in pairs:
+            value = f"(`{out}_d{k}` * `{out}_sign`" + (f" - `{out}_b{k - 1}`)" if k else ")")
+            step[f"{out}{k}"] = f"CASE WHEN {value} < 0 THEN {value} + {BASE}L ELSE {value} END"
+            if k < DIGITS - 1:
+                step[f"{out}_b{k}"] = f"CASE WHEN {value} < 0 THEN 1L ELSE 0L END"
+            used |= {f"{out}_d{k}", f"{out}_b{k - 1}"}
+        df = _layer(df, step, drop=used)
+    return df
 
 
 def negate_text(text: Column) -> Column:

@@ -131,10 +131,7 @@ def decode_matched(matched: DataFrame) -> DataFrame:
     v2 = F.col("family") == "v2"
     v3 = F.col("family") == "v3"
     w = [hexint.abi_word(F.col("data"), i) for i in range(4)]
-    df = df.withColumns({
-        "_w0": w[0], "_w1": w[1],
-        "_w2": F.when(v2, w[2]), "_w3": F.when(v2, w[3]),
-    })
+    df = df.withColumns({"_w0": w[0], "_w1": w[1], "_w2": F.when(v2, w[2]), "_w3": F.when(v2, w[3])})
     df = df.withColumns({
         "_n0": v3 & hexint.word_is_negative(F.col("_w0")),
         "_n1": v3 & hexint.word_is_negative(F.col("_w1")),
@@ -142,15 +139,11 @@ def decode_matched(matched: DataFrame) -> DataFrame:
         "_z2": hexint.word_is_zero(F.col("_w2")), "_z3": hexint.word_is_zero(F.col("_w3")),
     })
     df = df.withColumns({
-        "_m0": F.when(F.col("_n0"), hexint.complement_word(F.col("_w0"))).otherwise(F.col("_w0")),
-        "_m1": F.when(F.col("_n1"), hexint.complement_word(F.col("_w1"))).otherwise(F.col("_w1")),
-    })
-    df = hexint.with_word_digits(df, F.col("_m0"), "_a", add_one=F.col("_n0").cast("int"))
-    df = hexint.with_word_digits(df, F.col("_m1"), "_b", add_one=F.col("_n1").cast("int"))
-    df = hexint.with_word_digits(df, F.col("_w2"), "_c")
-    df = hexint.with_word_digits(df, F.col("_w3"), "_d")
-    df = hexint.with_digit_difference(df, "_c", "_a", "_e")   # out0 - in0
-    df = hexint.with_digit_difference(df, "_d", "_b", "_f")   # out1 - in1
+        f"_m{i}": F.when(F.col(f"_n{i}"), hexint.complement_word(F.col(f"_w{i}"))).otherwise(F.col(f"_w{i}"))
+        for i in (0, 1)})
+    df = hexint.with_word_digits(df, {"_a": ("_m0", "_n0"), "_b": ("_m1", "_n1"), "_c": ("_w2", None),
+                                      "_d": ("_w3", None)})
+    df = hexint.with_digit_difference(df, {"_e": ("_c", "_a"), "_f": ("_d", "_b")})   # out0 - in0, out1 - in1
     df = df.withColumns({
         "_ta": hexint.digits_text("_a"), "_tb": hexint.digits_text("_b"),
         "_tc": hexint.digits_text("_c"), "_td": hexint.digits_text("_d"),
