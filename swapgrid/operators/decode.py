@@ -60,8 +60,7 @@ def parse_logs(logs: DataFrame) -> DataFrame:
 
 def enabled_pools(pools: DataFrame, chains: DataFrame) -> DataFrame:
     """Enabled pools on known chains with chain id and layout family (catalogue-sized)."""
-    known = chains.select(F.col("name").alias("chain"), F.col("chain_id").cast("int").alias("chain_id")) \
-        .dropDuplicates(["chain"])
+    known = chains.select(F.col("name").alias("chain"), F.col("chain_id").cast("int").alias("chain_id"))
     return (pools.where(F.col("enabled") == F.lit(True))
             .join(known, "chain", "inner")
             .select("chain", "chain_id", F.lower("address").alias("pool_address"), "protocol",

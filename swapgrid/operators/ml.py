@@ -184,7 +184,7 @@ def train_label_classifier(frame: DataFrame, label: str, seed: int,
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                            regParam=1.0 / n_train, elasticNetParam=0.0, standardization=False,
-                           maxIter=1000, tol=1e-8),
+                           maxIter=1000, tol=1e-6),
     ])
     model = pipeline.fit(train)
     if model_path:

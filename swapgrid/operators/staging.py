@@ -63,8 +63,7 @@ def stage_swaps(raw_swaps: DataFrame) -> DataFrame:
 def parse_block_headers(headers: DataFrame, chains: DataFrame) -> DataFrame:
     """Fetched headers to block rows: hex number and timestamp, builder falling back to the miner."""
     chain_ids = bounded_broadcast(
-        chains.select(F.col("name").alias("chain"), F.col("chain_id").cast("int").alias("chain_id"))
-        .dropDuplicates(["chain"]))
+        chains.select(F.col("name").alias("chain"), F.col("chain_id").cast("int").alias("chain_id")))
     recipient = F.when(F.col("feeRecipient").isNotNull() & (F.col("feeRecipient") != ""),
                        F.col("feeRecipient")).otherwise(F.col("miner"))
     return headers.join(chain_ids, "chain", "left").select(
