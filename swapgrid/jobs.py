@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapgrid import params, schemas
-from swapgrid.operators import (checks, decode, history, inference, ingest, labels, listings, marts, ml,
+from swapgrid.operators import (checks, coverage, decode, history, inference, ingest, labels, listings, marts, ml,
                                 quality, staging, trades)
 from swapgrid.plans import enrich, publish, transform
 from swapgrid.session import materialize, new_run_dir
@@ -431,3 +431,18 @@ def qc_views(spark: SparkSession, data_dir: str) -> DataFrame:
                                "block_number", "log_index", "fee_recipient")
     return listings.qc_views(quality.qc_kpis(table), inference.stat_tests(table),
                              quality.dust_threshold_sweep(sweep_input))
+
+
+# ---------------------------------------------------------------- input health
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.quarantine_summary(read_table(spark, data_dir, "swap_logs"), *_catalogue(spark, data_dir))
+
+
+def replay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.replay_summary(read_table(spark, data_dir, "raw_swaps"))
+
+
+def block_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.block_coverage(read_table(spark, data_dir, "raw_swaps"),
+                                   read_table(spark, data_dir, "block_headers"))
