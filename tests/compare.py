@@ -16,7 +16,7 @@ def duck_frame(data_dir: str, sql: str):
     for table in TABLES:
         path = os.path.join(data_dir, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).to_arrow_table()
+    return con.sql(sql).to_arrow_table()
 
 
 def _norm(value):
