@@ -29,3 +29,18 @@ def conform(df: DataFrame, schema) -> DataFrame:
         (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema.fields
     ])
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy, map-only step over every core when its input has fewer partitions.
+
+    A large input already arrives in many scan splits and passes through
+    unchanged; only a small input (a single file or row group) is
+    round-robin repartitioned.  Streaming inputs are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

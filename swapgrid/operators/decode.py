@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from swapgrid import params, schemas
 from swapgrid.functions import hexint
-from swapgrid.functions.frames import bounded_broadcast
+from swapgrid.functions.frames import bounded_broadcast, spread_for_cpu
 
 LOG_COLUMNS = [f.name for f in schemas.SWAP_LOG.fields]
 
@@ -126,7 +126,7 @@ def decode_matched(matched: DataFrame) -> DataFrame:
     (amount0, amount1).  Directions come from the hex (sign digit, all zeros), so
     an amount too large for any numeric type keeps its direction.
     """
-    df = matched.where(F.col("malformed").isNull())
+    df = spread_for_cpu(matched.where(F.col("malformed").isNull()))
     v2 = F.col("family") == "v2"
     v3 = F.col("family") == "v3"
     w = [hexint.abi_word(F.col("data"), i) for i in range(4)]

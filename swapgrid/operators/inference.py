@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swapgrid import params, schemas
-from swapgrid.functions.frames import bounded_broadcast, count_if
+from swapgrid.functions.frames import bounded_broadcast, count_if, spread_for_cpu
 from swapgrid.functions.rounding import r4, r6
 
 TEST_COLUMNS = [f.name for f in schemas.TEST_ROW.fields]
@@ -114,8 +114,8 @@ def _replicate_sums(rows: DataFrame, values: dict[str, Column], replicates: int,
     16-bit uniforms, so a row costs one hash per four replicates.
     """
     groups = math.ceil(replicates / _POISSON_DRAWS_PER_HASH)
-    base = rows.select(F.xxhash64(*[F.col(c) for c in key]).alias("_row"),
-                       *[v.alias(name) for name, v in values.items()])
+    base = spread_for_cpu(rows.select(F.xxhash64(*[F.col(c) for c in key]).alias("_row"),
+                                      *[v.alias(name) for name, v in values.items()]))
     exploded = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_g"))
     exploded = exploded.withColumn("_h", F.xxhash64(F.col("_row"), F.col("_g"), F.lit(seed)))
     aggs = []
@@ -186,7 +186,11 @@ def _zero_replicates(spark: SparkSession, replicates: int) -> DataFrame:
 
 # ---------------------------------------------------------------- Mann-Whitney U
 
-RANK_BUCKETS = 1024
+# Equal-depth buckets over distinct values: at least MIN_RANK_BUCKETS, and enough
+# that no bucket's window holds more than VALUES_PER_BUCKET distinct values.
+MIN_RANK_BUCKETS = 1024
+MAX_RANK_BUCKETS = 65536
+VALUES_PER_BUCKET = 2_000_000
 
 
 def _exact_mwu_sf(u: float, m: int, n: int) -> float:
@@ -232,10 +236,11 @@ def _mann_whitney_from_values(spark: SparkSession, values: DataFrame) -> DataFra
         return spark.createDataFrame([], schemas.TEST_ROW)
     n = n1 + n2
 
-    # Equal-depth buckets over the distinct values; bucket totals (at most RANK_BUCKETS rows) give
+    # Equal-depth buckets over the distinct values; bucket totals (one row per bucket) give
     # each bucket's offset, and a window inside each bucket gives the rest of the prefix sums.
-    probs = [i / RANK_BUCKETS for i in range(1, RANK_BUCKETS)]
-    cuts = sorted(set(values.approxQuantile("v", probs, 1.0 / (4 * RANK_BUCKETS))))
+    buckets = min(MAX_RANK_BUCKETS, max(MIN_RANK_BUCKETS, math.ceil(sizes["distinct"] / VALUES_PER_BUCKET)))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(values.approxQuantile("v", probs, 1.0 / (4 * buckets))))
     splits = [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
     splits = sorted(set(splits))
     if len(splits) < 3:

@@ -30,6 +30,7 @@ FEATURES = [
 ]
 WEAK_LABELS = ["is_noisy", "is_orderflow_interesting", "is_clean", "is_dust", "is_self_churn"]
 SPLIT_BUCKET_BITS = 12
+TRAIN_ROWS_PER_PARTITION = 1_000_000
 
 
 def with_peer_features(trades: DataFrame) -> DataFrame:
@@ -168,6 +169,7 @@ def train_label_classifier(frame: DataFrame, label: str, seed: int,
     sklearn's C = 1 objective with balanced weights n / (2 x class size) equals
     Spark's weighted mean loss with regParam = 1 / n_train.
     """
+    frame = frame.persist()        # read by the split's bucket counts and again by the split itself
     split = stratified_split(frame, label, seed, test_share).persist()
     train = split.where(F.col("split") == "train").withColumn("label", F.col(label).cast("double"))
     test = split.where(F.col("split") == "test").withColumn("label", F.col(label).cast("double"))
@@ -178,7 +180,11 @@ def train_label_classifier(frame: DataFrame, label: str, seed: int,
     n_train = sum(sizes.values())
     weights = {cls: n_train / (2.0 * size) for cls, size in sizes.items()}
     weight = F.when(F.col("label") == 1.0, F.lit(weights[1.0])).otherwise(F.lit(weights[0.0]))
-    train = train.withColumn("weight", weight)
+    # Every optimizer iteration is one pass over the training rows; size the
+    # partitions by rows (about TRAIN_ROWS_PER_PARTITION each) so a small set
+    # is not spread over many near-empty tasks.  Never adds a shuffle.
+    parts = max(1, math.ceil(n_train / TRAIN_ROWS_PER_PARTITION))
+    train = train.withColumn("weight", weight).coalesce(parts)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
