@@ -66,3 +66,19 @@ def read_labelled_trades(spark: SparkSession, path: str) -> DataFrame:
     present = set(df.columns)
     return df.select(*[F.col(c) if c in present else F.lit(None).alias(c)
                        for c in schemas.LABELLED_TRADE_COLUMNS])
+
+
+def read_trades_json(spark: SparkSession, path: str) -> DataFrame:
+    """Exported trades from a JSON file holding one array of trade objects.
+
+    The file is parsed whole-file (multi-line) in FAILFAST mode under the
+    declared schema; a top level that is not an array, or a malformed record,
+    fails the read.
+    """
+    first = spark.read.text(path, wholetext=True).select(
+        F.ltrim(F.col("value")).substr(1, 1).alias("c")).where(F.col("c") != "[")
+    if first.limit(1).count():
+        raise ValueError(f"{path} does not hold a JSON array of trades")
+    df = (spark.read.schema(schemas.EVAL_TRADE).option("multiLine", True).option("mode", "FAILFAST")
+          .json(path))
+    return df.select(*schemas.EVAL_TRADE.fieldNames())
