@@ -21,15 +21,22 @@ def exact_integer(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), F.trim(text).try_cast(type_name))
 
 
+# Stored rows equal in these columns are copies of one write (at-least-once landing).
+COPY_KEY = ["chain", "tx_hash", "log_index", "block_number", "ingested_date"]
+
+
 def dedupe_swaps(raw_swaps: DataFrame) -> DataFrame:
     """One stored row per (chain, tx_hash, log_index): the highest block wins, then the latest write.
 
-    The store is hash-partitioned on (chain, tx_hash) first; every later window
-    keyed by a superset of it (self-churn, multi-swap) reuses that exchange.
+    Exact copies are collapsed first by a partial (map-side) aggregate on the
+    copy key, so even a swap landed millions of times reaches the shuffle as
+    one row per task.  The survivors are then hash-partitioned on
+    (chain, tx_hash); every later window keyed by a superset of it
+    (self-churn, multi-swap) reuses that exchange.
     """
     w = Window.partitionBy("chain", "tx_hash", "log_index").orderBy(
         F.col("block_number").desc_nulls_last(), F.col("ingested_date").desc_nulls_last())
-    return (raw_swaps.repartition("chain", "tx_hash")
+    return (raw_swaps.dropDuplicates(COPY_KEY).repartition("chain", "tx_hash")
             .withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1)
             .drop("_rank"))
