@@ -10,11 +10,15 @@ def _plan(df) -> str:
 def test_canonical_plan_has_no_python_and_few_exchanges(spark, sf_small):
     plan = _plan(jobs.canonical_trades(spark, sf_small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # Swaps: one exchange on (chain, tx_hash) shared by three windows, one on
-    # (chain, block_number) shared by two windows and the block join.
-    swap_side = plan.count("hashpartitioning(chain#")
-    assert plan.count("Exchange") <= 5, plan
-    assert swap_side >= 1
+    # Swaps: a partial aggregate collapsing exact copies, one exchange on
+    # (chain, tx_hash) shared by three windows, one on (chain, block_number)
+    # shared by two windows and the block join; blocks: one exchange.
+    import re
+    shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    keys = [",".join(part.split("#")[0].strip() for part in s.split(",")[:-1]) for s in shuffles]
+    assert len(shuffles) == 4, shuffles
+    assert keys.count("chain,tx_hash") == 1
+    assert keys.count("chain,block_number") == 2
 
 
 def test_decode_plan_is_map_only(spark, sf_small):
