@@ -136,16 +136,60 @@ def with_outcome_flags(df: DataFrame) -> DataFrame:
     })
 
 
+# Copies of one exported row are regenerated in slices of this many rows.
+COPY_SLICE = 4096
+
+
+def _sandwich_copies(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Flagged sandwich copies per distinct row (``_k`` of its ``_m`` copies).
+
+    Copies of a row sit next to each other in (block, pool) order.  A row with
+    two or more copies cannot be a run's middle (a neighbour has its own
+    direction), so only its first copy (after a middle) and its last copy
+    (before a middle) can be flagged; a single copy is flagged when it or a
+    neighbour is a middle.
+    """
+    keys = ["chain", "block_number", "pool_address"]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    df = df.withColumn("_mid", (F.col("_m") == 1) & _sandwich_middle(
+        F.col("direction"), F.lag("direction").over(w), F.lead("direction").over(w)))
+    prev_mid = F.coalesce(F.lag("_mid").over(w), F.lit(False))
+    next_mid = F.coalesce(F.lead("_mid").over(w), F.lit(False))
+    single = F.when(F.col("_mid") | prev_mid | next_mid, 1).otherwise(0)
+    several = prev_mid.cast("int") + next_mid.cast("int")
+    return df.withColumn("_k", F.when(F.col("_m") == 1, single).otherwise(several).cast("bigint")).drop("_mid")
+
+
+def _regenerate_copies(df: DataFrame) -> DataFrame:
+    """Turn (row, _m copies, _k flagged) back into _m rows, the first _k flagged.
+
+    Copies come back in slices of COPY_SLICE, so no row ever carries an array
+    larger than one slice, however many times it was repeated.
+    """
+    last_slice = F.floor((F.col("_m") - 1) / COPY_SLICE).cast("int")
+    df = df.select("*", F.explode(F.sequence(F.lit(0), last_slice)).alias("_slice"))
+    start = F.col("_slice").cast("bigint") * COPY_SLICE
+    in_slice = F.least(F.lit(COPY_SLICE).cast("bigint"), F.col("_m") - start)
+    flagged = F.greatest(F.lit(0).cast("bigint"), F.least(in_slice, F.col("_k") - start))
+    copies = F.concat(F.array_repeat(F.lit(True), flagged.cast("int")),
+                      F.array_repeat(F.lit(False), (in_slice - flagged).cast("int")))
+    return df.select("*", F.explode(copies).alias("is_potential_sandwich_leg")).drop("_slice")
+
+
 def annotate_trades(trades: DataFrame, dust_usdc: float = params.DUST_USDC,
                     dust_token: float = params.DUST_TOKEN) -> DataFrame:
     """Add the ten label columns to trades that already carry human amounts.
 
-    Strict self-churn; rows without a block group together for burst counts and
-    take no part in sandwiches; a NULL log index sorts as 0.  Rows without a
-    block may form one large group, so their counts come from a two-level
-    aggregate joined back instead of a window (one stats row per chain and
-    pool; AQE broadcasts it when its measured size is small and splits a
-    skewed partition otherwise).
+    Strict self-churn; repeats count as separate trades; rows without a block
+    group together for burst counts and take no part in sandwiches; a NULL log
+    index sorts as 0.
+
+    Exact repeats are first collapsed into (row, multiplicity) by a partial
+    aggregate, so a row repeated any number of times reaches every shuffle and
+    window as one row; counts sum the multiplicities, and the copies are
+    regenerated at the end.  Rows without a block may form one large group, so
+    their burst counts come from a two-level aggregate joined back instead of a
+    window (one stats row per chain and pool; AQE broadcasts it when small).
     """
     base = trades
     if "amount_sold" not in base.columns:
@@ -157,31 +201,42 @@ def annotate_trades(trades: DataFrame, dust_usdc: float = params.DUST_USDC,
     if "volume_quote_stable" not in base.columns:
         base = base.withColumn("volume_quote_stable", F.lit(None).cast("double"))
     columns = base.columns
+    distinct = base.groupBy(*columns).agg(F.count(F.lit(1)).alias("_m"))
 
-    placed = base.where(F.col("block_number").isNotNull())
-    placed = placed.repartition("chain", "block_number")
-    placed = with_block_pool_flags(
-        placed, order=[F.coalesce(F.col("log_index"), F.lit(0)).asc(), F.col("tx_hash").asc_nulls_first()])
+    placed = distinct.where(F.col("block_number").isNotNull()).repartition("chain", "block_number")
+    group = Window.partitionBy("chain", "block_number", "pool_address")
+    placed = placed.withColumns({
+        "same_block_pool_swap_count": F.sum("_m").over(group).cast("bigint"),
+        "same_block_pool_tx_count": F.size(F.collect_set("tx_hash").over(group)).cast("bigint"),
+    })
+    placed = _sandwich_copies(placed, [F.coalesce(F.col("log_index"), F.lit(0)).asc(),
+                                       F.col("tx_hash").asc_nulls_first()])
 
-    pending = base.where(F.col("block_number").isNull())
-    per_tx = pending.groupBy("chain", "pool_address", "tx_hash").agg(F.count(F.lit(1)).alias("_n"))
+    pending = distinct.where(F.col("block_number").isNull())
+    per_tx = pending.groupBy("chain", "pool_address", "tx_hash").agg(F.sum("_m").alias("_n"))
     stats = per_tx.groupBy("chain", "pool_address").agg(
-        F.sum("_n").alias("same_block_pool_swap_count"),
+        F.sum("_n").cast("bigint").alias("same_block_pool_swap_count"),
         F.count(F.lit(1)).alias("same_block_pool_tx_count"))
     stats = stats.select(F.col("chain").alias("_c"), F.col("pool_address").alias("_p"),
                          "same_block_pool_swap_count", "same_block_pool_tx_count")
     pending = (pending.join(stats, pending["chain"].eqNullSafe(stats["_c"])
                             & pending["pool_address"].eqNullSafe(stats["_p"]), "left")
                .drop("_c", "_p")
-               .withColumn("is_potential_sandwich_leg", F.lit(False)))
-    pending = _burst_flag(pending)
+               .withColumn("_k", F.lit(0).cast("bigint")))
 
-    cols = columns + ["same_block_pool_swap_count", "same_block_pool_tx_count",
-                      "is_same_block_pool_burst", "is_potential_sandwich_leg"]
-    labelled = placed.select(cols).unionByName(pending.select(cols))
-    labelled = labelled.repartition("chain", "tx_hash")
+    cols = columns + ["_m", "_k", "same_block_pool_swap_count", "same_block_pool_tx_count"]
+    labelled = placed.select(cols).unionByName(pending.select(cols)).repartition("chain", "tx_hash")
+    labelled = _burst_flag(labelled)
     labelled = labelled.withColumn("is_dust", dust_flag(dust_usdc, dust_token))
-    labelled = with_self_churn(labelled, strict=True)
-    labelled = with_multi_swap(labelled)
+    churn_group = Window.partitionBy("chain", "tx_hash", "pool_address", "trader")
+    both = (F.max((F.col("direction") == KNOWN[0]).cast("int")).over(churn_group) == 1) & \
+           (F.max((F.col("direction") == KNOWN[1]).cast("int")).over(churn_group) == 1)
+    own_known = F.coalesce(F.col("direction").isin(*KNOWN), F.lit(False))
+    labelled = labelled.withColumns({
+        "is_self_churn": F.coalesce((F.sum("_m").over(churn_group) >= 2) & both & own_known, F.lit(False)),
+        "same_tx_swap_count": F.sum("_m").over(Window.partitionBy("chain", "tx_hash")).cast("bigint"),
+    })
+    labelled = labelled.withColumn("is_multi_swap_tx", F.col("same_tx_swap_count") >= 2)
+    labelled = _regenerate_copies(labelled)
     labelled = with_outcome_flags(labelled)
     return labelled.select(*columns, *LABEL_COLUMNS)
