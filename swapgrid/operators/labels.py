@@ -160,8 +160,8 @@ def _sandwich_copies(df: DataFrame, order: list[Column]) -> DataFrame:
     return df.withColumn("_k", F.when(F.col("_m") == 1, single).otherwise(several).cast("bigint")).drop("_mid")
 
 
-def _regenerate_copies(df: DataFrame) -> DataFrame:
-    """Turn (row, _m copies, _k flagged) back into _m rows, the first _k flagged.
+def regenerate_copies(df: DataFrame, flag: str = "is_potential_sandwich_leg") -> DataFrame:
+    """Turn (row, _m copies, _k flagged) back into _m rows, the first _k with ``flag`` true.
 
     Copies come back in slices of COPY_SLICE, so no row ever carries an array
     larger than one slice, however many times it was repeated.
@@ -173,11 +173,11 @@ def _regenerate_copies(df: DataFrame) -> DataFrame:
     flagged = F.greatest(F.lit(0).cast("bigint"), F.least(in_slice, F.col("_k") - start))
     copies = F.concat(F.array_repeat(F.lit(True), flagged.cast("int")),
                       F.array_repeat(F.lit(False), (in_slice - flagged).cast("int")))
-    return df.select("*", F.explode(copies).alias("is_potential_sandwich_leg")).drop("_slice")
+    return df.select("*", F.explode(copies).alias(flag)).drop("_slice")
 
 
 def annotate_trades(trades: DataFrame, dust_usdc: float = params.DUST_USDC,
-                    dust_token: float = params.DUST_TOKEN) -> DataFrame:
+                    dust_token: float = params.DUST_TOKEN, peers: bool = False) -> DataFrame:
     """Add the ten label columns to trades that already carry human amounts.
 
     Strict self-churn; repeats count as separate trades; rows without a block
@@ -190,6 +190,9 @@ def annotate_trades(trades: DataFrame, dust_usdc: float = params.DUST_USDC,
     regenerated at the end.  Rows without a block may form one large group, so
     their burst counts come from a two-level aggregate joined back instead of a
     window (one stats row per chain and pool; AQE broadcasts it when small).
+    With ``peers``, the output also carries ``peer_count`` and
+    ``has_reverse_peer`` of each row's (chain, tx_hash, pool_address, trader)
+    group, from the same window.
     """
     base = trades
     if "amount_sold" not in base.columns:
@@ -233,10 +236,15 @@ def annotate_trades(trades: DataFrame, dust_usdc: float = params.DUST_USDC,
            (F.max((F.col("direction") == KNOWN[1]).cast("int")).over(churn_group) == 1)
     own_known = F.coalesce(F.col("direction").isin(*KNOWN), F.lit(False))
     labelled = labelled.withColumns({
-        "is_self_churn": F.coalesce((F.sum("_m").over(churn_group) >= 2) & both & own_known, F.lit(False)),
+        "peer_count": F.sum("_m").over(churn_group).cast("bigint"),
+        "has_reverse_peer": F.coalesce(both, F.lit(False)).cast("int"),
         "same_tx_swap_count": F.sum("_m").over(Window.partitionBy("chain", "tx_hash")).cast("bigint"),
     })
-    labelled = labelled.withColumn("is_multi_swap_tx", F.col("same_tx_swap_count") >= 2)
-    labelled = _regenerate_copies(labelled)
+    labelled = labelled.withColumns({
+        "is_self_churn": F.coalesce((F.col("peer_count") >= 2) & both & own_known, F.lit(False)),
+        "is_multi_swap_tx": F.col("same_tx_swap_count") >= 2,
+    })
+    labelled = regenerate_copies(labelled)
     labelled = with_outcome_flags(labelled)
-    return labelled.select(*columns, *LABEL_COLUMNS)
+    extra = ["peer_count", "has_reverse_peer"] if peers else []
+    return labelled.select(*columns, *LABEL_COLUMNS, *extra)

@@ -33,25 +33,29 @@ SPLIT_BUCKET_BITS = 12
 TRAIN_ROWS_PER_PARTITION = 1_000_000
 
 
-def with_peer_features(trades: DataFrame) -> DataFrame:
-    """peer_count and has_reverse_peer per (chain, tx_hash, pool_address, trader)."""
+def peer_features(trades: DataFrame) -> DataFrame:
+    """peer_count and has_reverse_peer per (chain, tx_hash, pool_address, trader), repeats counting.
+
+    Identical rows are collapsed into (row, multiplicity) by a partial
+    aggregate first, so the window sees each distinct row once; the copies are
+    regenerated afterwards.
+    """
+    columns = trades.columns
+    distinct = trades.groupBy(*columns).agg(F.count(F.lit(1)).alias("_m"))
     w = Window.partitionBy("chain", "tx_hash", "pool_address", "trader")
     both = (F.max((F.col("direction") == params.DIR_0_TO_1).cast("int")).over(w) == 1) & \
            (F.max((F.col("direction") == params.DIR_1_TO_0).cast("int")).over(w) == 1)
-    return trades.withColumns({
-        "peer_count": F.count(F.lit(1)).over(w),
+    counted = distinct.withColumns({
+        "peer_count": F.sum("_m").over(w).cast("bigint"),
         "has_reverse_peer": F.coalesce(both, F.lit(False)).cast("int"),
+        "_k": F.lit(0).cast("bigint"),
     })
-
-
-def peer_features(trades: DataFrame) -> DataFrame:
-    return with_peer_features(trades).select(*IDENTITY, "peer_count", "has_reverse_peer")
+    return labels.regenerate_copies(counted, "_copy").select(*IDENTITY, "peer_count", "has_reverse_peer")
 
 
 def feature_frame(trades: DataFrame, dust_usdc: float = params.DUST_USDC) -> DataFrame:
     """13 features and 5 weak 0/1 labels per trade (strict labels, repeats count)."""
-    labelled = labels.annotate_trades(trades, dust_usdc=dust_usdc)
-    df = with_peer_features(labelled)
+    df = labels.annotate_trades(trades, dust_usdc=dust_usdc, peers=True)
     vol = volume_or_zero()
     return df.select(
         *IDENTITY,
@@ -87,44 +91,53 @@ def _allocate(class_sizes: dict, test_share: float) -> dict:
 def stratified_split(frame: DataFrame, label: str, seed: int, test_share: float = params.TEST_SHARE) -> DataFrame:
     """Add ``split`` ('train'/'test'): exactly ceil(share * n) test rows, class shares kept.
 
-    Rows get a seeded 64-bit hash key.  Counts per (class, top-12-bit key
-    bucket), at most 2 x 4096 rows, locate each class's cut bucket; only rows
-    of that bucket are ranked, in a window over a uniform 1/4096 slice.
+    Identical rows are collapsed into (row, multiplicity) first, so repeats of
+    one row never pile into one task.  Distinct rows get a seeded 64-bit hash
+    key; multiplicity sums per (class, top-12-bit key bucket), at most
+    2 x 4096 rows, locate each class's cut bucket; only distinct rows of that
+    bucket are ranked, and the row at the cut may send part of its copies to
+    each side.
     """
-    keyed = frame.withColumn("_key", F.xxhash64(*[F.col(c) for c in frame.columns], F.lit(seed)))
+    columns = frame.columns
+    distinct = frame.groupBy(*columns).agg(F.count(F.lit(1)).alias("_m"))
+    keyed = distinct.withColumn("_key", F.xxhash64(*[F.col(c) for c in columns], F.lit(seed)))
     keyed = keyed.withColumn("_bucket", F.shiftrightunsigned(F.col("_key"), 64 - SPLIT_BUCKET_BITS))
-    counts = keyed.groupBy(label, "_bucket").count().collect()
+    counts = [(r[label], r["_bucket"], int(r["rows"]))
+              for r in keyed.groupBy(label, "_bucket").agg(F.sum("_m").alias("rows")).collect()]
     sizes: dict = {}
-    for row in counts:
-        sizes[row[label]] = sizes.get(row[label], 0) + row["count"]
+    for cls, _, rows in counts:
+        sizes[cls] = sizes.get(cls, 0) + rows
     if len(sizes) < 2:
         raise ValueError(f"stratified split needs two classes of {label}, found {sorted(sizes)}")
     alloc = _allocate(sizes, test_share)
     cut = {}
     for cls, want in alloc.items():
         running = 0
-        for row in sorted((r for r in counts if r[label] == cls), key=lambda r: r["_bucket"]):
-            if running + row["count"] >= want:
-                cut[cls] = (row["_bucket"], want - running)
+        for _, bucket, rows in sorted((c for c in counts if c[0] == cls), key=lambda c: c[1]):
+            if running + rows >= want:
+                cut[cls] = (bucket, want - running)
                 break
-            running += row["count"]
+            running += rows
         else:
             cut[cls] = (1 << SPLIT_BUCKET_BITS, 0)
     below = F.lit(False)
     at = F.lit(False)
-    quota = F.lit(0)
+    quota = F.lit(0).cast("bigint")
     for cls, (bucket, rest) in cut.items():
         is_cls = F.col(label) == F.lit(cls)
         below = below | (is_cls & (F.col("_bucket") < bucket))
         at = at | (is_cls & (F.col("_bucket") == bucket))
-        quota = F.when(is_cls, F.lit(rest)).otherwise(quota)
+        quota = F.when(is_cls, F.lit(rest).cast("bigint")).otherwise(quota)
     keyed = keyed.withColumns({"_below": below, "_at": at, "_quota": quota})
     plain = keyed.where(~F.col("_at")).withColumn(
-        "split", F.when(F.col("_below"), F.lit("test")).otherwise(F.lit("train")))
-    w = Window.partitionBy(label, "_bucket").orderBy("_key")
+        "_k", F.when(F.col("_below"), F.col("_m")).otherwise(F.lit(0).cast("bigint")))
+    earlier = Window.partitionBy(label, "_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_m").over(earlier), F.lit(0)).cast("bigint")
     edge = keyed.where(F.col("_at")).withColumn(
-        "split", F.when(F.row_number().over(w) <= F.col("_quota"), F.lit("test")).otherwise(F.lit("train")))
-    return plain.unionByName(edge).drop("_key", "_bucket", "_below", "_at", "_quota")
+        "_k", F.greatest(F.lit(0).cast("bigint"), F.least(F.col("_m"), F.col("_quota") - before)))
+    sides = plain.unionByName(edge)
+    split = labels.regenerate_copies(sides, "_test")
+    return split.select(*columns, F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")).alias("split"))
 
 
 def split_counts(split_frame: DataFrame, label: str) -> DataFrame:

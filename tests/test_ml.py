@@ -63,3 +63,17 @@ def test_metrics_zero_denominators(spark):
     assert (row.accuracy, row.precision, row.recall, row.f1) == (1.0, 0.0, 0.0, 0.0)
     agreement = ml.rubric_agreement(df, "is_noisy", n_train=6).collect()[0]
     assert (agreement.caveat, agreement.disagreement_rate, agreement.n_test) == ("f1_below_0.7", 0.0, 2)
+
+
+def test_split_law_with_a_heavily_repeated_row(spark):
+    # Made-up feature rows: one row repeated 10,000 times among 200 distinct ones.
+    rows = [(i % 7, float(i), i % 2) for i in range(200)] + [(3, 3.0, 1)] * 10_000
+    frame = spark.createDataFrame(rows, "a int, b double, is_noisy int")
+    split = ml.stratified_split(frame, "is_noisy", 42)
+    counts = {(r.is_noisy, r.split): r.rows for r in ml.split_counts(split, "is_noisy").collect()}
+    n = len(rows)
+    assert sum(counts.values()) == n
+    assert counts[(0, "test")] + counts[(1, "test")] == math.ceil(0.25 * n)
+    for cls in (0, 1):
+        size = counts[(cls, "test")] + counts.get((cls, "train"), 0)
+        assert abs(counts[(cls, "test")] - 0.25 * size) <= 1
