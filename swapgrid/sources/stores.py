@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from swapgrid import schemas
 from swapgrid.functions.frames import conform
 
-# Hot pools are spread over this many writer tasks (one file each per run).
+# A hot pool or chain is spread over this many writer tasks (one file each per run).
 WRITE_SALT = 16
 
 
@@ -72,9 +72,14 @@ def read_raw_blocks(spark: SparkSession, store: str) -> DataFrame:
 
 
 def write_blocks(blocks: DataFrame, store: str) -> None:
-    """Replace the written chains' block rows; other chains' partitions stay as they are."""
+    """Replace the written chains' block rows; other chains' partitions stay as they are.
+
+    Rows are spread by (chain, salt) so a chain holding most blocks is written
+    by several tasks.
+    """
     rows = conform(blocks, schemas.BLOCK)
-    (rows.repartition("chain").write.mode("overwrite")
+    salt = F.pmod(F.xxhash64("block_number"), F.lit(WRITE_SALT))
+    (rows.repartition("chain", salt).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("chain").parquet(store))
 
