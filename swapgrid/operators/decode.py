@@ -188,9 +188,26 @@ def decode_matched(matched: DataFrame) -> DataFrame:
         "family")
 
 
-def decode_swaps(logs: DataFrame, pools: DataFrame, chains: DataFrame) -> DataFrame:
-    """The 25 raw swap columns for every well-formed swap log of an enabled pool (repeats kept)."""
-    return decode_matched(match_swap_logs(logs, pools, chains)).drop("family")
+class MalformedSwapLogError(ValueError):
+    """A swap log of an enabled pool has too few topics or too little data."""
+
+
+def decode_swaps(logs: DataFrame, pools: DataFrame, chains: DataFrame,
+                 on_malformed: str = "quarantine") -> DataFrame:
+    """The 25 raw swap columns for every well-formed swap log of an enabled pool (repeats kept).
+
+    ``on_malformed='quarantine'`` (the default) leaves malformed swap logs out
+    (see :func:`quarantined_logs`); ``'fail'`` raises when any exists.
+    """
+    matched = match_swap_logs(logs, pools, chains)
+    if on_malformed == "fail":
+        bad = matched.where(F.col("malformed").isNotNull()).select("transactionHash", "malformed").limit(5).collect()
+        if bad:
+            raise MalformedSwapLogError("malformed swap logs: " + ", ".join(
+                f"{r['transactionHash']} ({r['malformed']})" for r in bad))
+    elif on_malformed != "quarantine":
+        raise ValueError(f"on_malformed must be 'quarantine' or 'fail', not {on_malformed!r}")
+    return decode_matched(matched).drop("family")
 
 
 DECODED_WORD_COLUMNS = ["chain", "tx_hash", "log_index", "block_number", "direction", "amount0_raw",

@@ -122,6 +122,8 @@ def test_filters_and_quarantine(spark):
     matched = decode.match_swap_logs(df, pools, chains)
     reasons = {r.transactionHash: r.malformed for r in decode.quarantined_logs(matched).collect()}
     assert reasons == {"0xshort": "short_data", "0xtwotopics": "missing_topics"}
+    with pytest.raises(decode.MalformedSwapLogError, match="0xshort|0xtwotopics"):
+        decode.decode_swaps(df, pools, chains, on_malformed="fail")
 
 
 def test_unsupported_enabled_protocol_fails(spark):
