@@ -32,11 +32,12 @@ def conform(df: DataFrame, schema) -> DataFrame:
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a CPU-heavy, map-only step over every core when its input has fewer partitions.
+    """Spread a scanned input of a CPU-heavy, map-only step over every core.
 
-    A large input already arrives in many scan splits and passes through
-    unchanged; only a small input (a single file or row group) is
-    round-robin repartitioned.  Streaming inputs are left as they are.
+    Meant for scan-level inputs (no shuffle below), whose partition count is
+    known without running anything.  A large input already arrives in many scan
+    splits and passes through unchanged; only a small input (a single file or
+    row group) is round-robin repartitioned.  Streaming inputs are left as they are.
     """
     if df.isStreaming:
         return df
@@ -44,3 +45,15 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """One row holding the columns of several single-row aggregates.
+
+    The rows are stacked (missing columns NULL) and folded with first-non-NULL,
+    which puts them side by side without a join.
+    """
+    stacked = frames[0]
+    for frame in frames[1:]:
+        stacked = stacked.unionByName(frame, allowMissingColumns=True)
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in stacked.columns])

@@ -97,7 +97,7 @@ def match_swap_logs(logs: DataFrame, pools: DataFrame, chains: DataFrame) -> Dat
     """Swap logs of enabled pools with the pool's metadata and a ``malformed`` reason (or NULL)."""
     check_supported_protocols(pools)
     catalogue = bounded_broadcast(enabled_pools(pools, chains))
-    keyed = logs.withColumn("pool_address", F.lower("address"))
+    keyed = spread_for_cpu(logs).withColumn("pool_address", F.lower("address"))
     joined = keyed.join(catalogue, ["chain", "pool_address"], "inner")
     topic = topic0()
     swap_topic = (F.when(F.col("family") == "v2", F.lit(params.V2_SWAP_TOPIC))
@@ -126,7 +126,7 @@ def decode_matched(matched: DataFrame) -> DataFrame:
     (amount0, amount1).  Directions come from the hex (sign digit, all zeros), so
     an amount too large for any numeric type keeps its direction.
     """
-    df = spread_for_cpu(matched.where(F.col("malformed").isNull()))
+    df = matched.where(F.col("malformed").isNull())
     v2 = F.col("family") == "v2"
     v3 = F.col("family") == "v3"
     w = [hexint.abi_word(F.col("data"), i) for i in range(4)]

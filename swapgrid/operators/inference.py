@@ -25,18 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swapgrid import params, schemas
-from swapgrid.functions.frames import bounded_broadcast, count_if, spread_for_cpu
+from swapgrid.functions.frames import bounded_broadcast, count_if, side_by_side
 from swapgrid.functions.rounding import r4, r6
 
 TEST_COLUMNS = [f.name for f in schemas.TEST_ROW.fields]
 KEY = ["chain", "tx_hash", "log_index"]
 
 
-def join_single_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put two single-row aggregates side by side (an equi-join on a constant key)."""
-    return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
-
-
 def _java(cls: str, method: str, *args: Column) -> Column:
     return F.call_function("java_method", F.lit(cls), F.lit(method), *args).cast("double")
 
@@ -114,8 +109,8 @@ def _replicate_sums(rows: DataFrame, values: dict[str, Column], replicates: int,
     16-bit uniforms, so a row costs one hash per four replicates.
     """
     groups = math.ceil(replicates / _POISSON_DRAWS_PER_HASH)
-    base = spread_for_cpu(rows.select(F.xxhash64(*[F.col(c) for c in key]).alias("_row"),
-                                      *[v.alias(name) for name, v in values.items()]))
+    base = rows.select(F.xxhash64(*[F.col(c) for c in key]).alias("_row"),
+                       *[v.alias(name) for name, v in values.items()])
     exploded = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_g"))
     exploded = exploded.withColumn("_h", F.xxhash64(F.col("_row"), F.col("_g"), F.lit(seed)))
     aggs = []
@@ -146,7 +141,7 @@ def bootstrap_mean_ci(trades: DataFrame, replicates: int = params.BOOTSTRAP_REPL
     exact = finite.agg(F.count(F.lit(1)).alias("values"), F.avg(vol).alias("mean"))
     reps = _replicate_sums(finite, {"wx": vol, "w": F.lit(1.0)}, replicates, seed, key)
     stats = reps.where(F.col("w") > 0).agg(*_percentile_bounds(F.col("wx") / F.col("w")))
-    return join_single_rows(exact, stats).select(
+    return side_by_side(exact, stats).select(
         F.coalesce(F.col("mean"), F.lit(0.0)).alias("mean"),
         F.when(F.col("values") > 0, F.col("_lo")).otherwise(0.0).alias("ci_low"),
         F.when(F.col("values") > 0, F.col("_hi")).otherwise(0.0).alias("ci_high"),
@@ -171,7 +166,7 @@ def bootstrap_noise_share(trades: DataFrame, replicates: int = params.BOOTSTRAP_
         .groupBy("replicate").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
     stats = padded.agg(*_percentile_bounds(share))
     estimate = r6(F.when(F.col("_t") != 0, F.lit(1.0) - F.col("_c") / F.col("_t")).otherwise(0.0))
-    return join_single_rows(exact, stats).select(
+    return side_by_side(exact, stats).select(
         F.lit("bootstrap_noise_volume_share").alias("test_name"), estimate.alias("statistic"),
         F.lit(None).cast("double").alias("p_value"), estimate.alias("estimate"),
         r6(F.coalesce(F.col("_lo"), F.lit(0.0))).alias("ci_low"),
@@ -338,7 +333,7 @@ def chi2_builder(trades: DataFrame, top: int = params.TOP_BUILDERS) -> DataFrame
     one = cells.agg(F.sum((gap - correction) * (gap - correction) / F.col("expected")).alias("stat"),
                     F.max("dof").alias("dof"), F.max("rows").alias("rows"), F.max("cols").alias("cols"))
     n = trades.agg(F.count(F.lit(1)).alias("n"))
-    return join_single_rows(one.where((F.col("rows") >= 2) & (F.col("cols") >= 2)), n).select(
+    return side_by_side(one, n).where((F.col("rows") >= 2) & (F.col("cols") >= 2)).select(
         F.lit("chi2_interesting_vs_fee_recipient").alias("test_name"),
         r4(F.col("stat")).alias("statistic"),
         r6(chi2_sf(F.col("stat"), F.col("dof"))).alias("p_value"),
