@@ -446,3 +446,13 @@ def replay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.block_coverage(read_table(spark, data_dir, "raw_swaps"),
                                    read_table(spark, data_dir, "block_headers"))
+
+
+def pool_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    timed = trades.canonical_trades(staged_swaps(spark, data_dir), staged_blocks_for_trades(spark, data_dir),
+                                    with_block_timestamp=True)
+    return marts.pool_hourly_volume(timed)
+
+
+def builder_orderflow_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.builder_orderflow_rates(trades_table(spark, data_dir))

@@ -110,3 +110,31 @@ def rank_protocols(mart: DataFrame, by: str) -> DataFrame:
     order = [F.col(by).desc_nulls_last(), F.col("chain").asc_nulls_last(), F.col("protocol").asc_nulls_last()]
     ranked = mart.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.orderBy(*order)
+
+
+def pool_hourly_volume(trades: DataFrame) -> DataFrame:
+    """Per chain, pool and UTC hour (epoch seconds of the hour start; NULL when the block time is
+    unknown): trades, stable volume (NULL when nothing to sum), clean volume and order-flow trades."""
+    hour = (F.floor(F.col("block_timestamp") / 3600) * 3600).cast("bigint")
+    return trades.groupBy("chain", "pool_address", "pool", hour.alias("hour_epoch")).agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.sum(_vol()).alias("volume_quote_stable"),
+        F.sum(F.when(_flag("is_clean"), _vol())).alias("clean_volume_quote_stable"),
+        count_if(_flag("is_orderflow_interesting")).alias("interesting_trades"),
+    )
+
+
+def builder_orderflow_rates(trades: DataFrame) -> DataFrame:
+    """Per chain and block builder ('unknown' when the block is unknown): trades, order-flow and
+    sandwich-leg counts, their rates (r4) and stable volume (0 when none)."""
+    builder = F.coalesce(F.col("fee_recipient"), F.lit("unknown"))
+    agg = trades.groupBy("chain", builder.alias("builder")).agg(
+        F.count(F.lit(1)).alias("trades"),
+        count_if(_flag("is_orderflow_interesting")).alias("interesting_trades"),
+        count_if(_flag("is_potential_sandwich_leg")).alias("sandwich_legs"),
+        F.coalesce(F.sum(_vol()), F.lit(0.0)).alias("volume_quote_stable"),
+    )
+    return agg.withColumns({
+        "interesting_rate": r4(F.col("interesting_trades") / F.col("trades")),
+        "sandwich_rate": r4(F.col("sandwich_legs") / F.col("trades")),
+    })

@@ -1,0 +1,10 @@
+WITH t AS (
+  SELECT l.*, b.block_timestamp
+  FROM ({labelled_swaps}) l LEFT JOIN ({staged_blocks}) b ON b.chain = l.chain AND b.block_number = l.block_number
+)
+SELECT chain, pool_address, token0_symbol || '/' || token1_symbol AS pool,
+       CAST(block_timestamp // 3600 * 3600 AS BIGINT) AS hour_epoch,
+       CAST(count(*) AS BIGINT) AS trades, sum(volume_quote_stable) AS volume_quote_stable,
+       sum(CASE WHEN is_clean THEN volume_quote_stable END) AS clean_volume_quote_stable,
+       CAST(count(*) FILTER (WHERE is_orderflow_interesting) AS BIGINT) AS interesting_trades
+FROM t GROUP BY ALL

@@ -10,14 +10,14 @@ from swapgrid.operators import labels
 from swapgrid.schemas import TRADE_COLUMNS
 
 
-def attach_fee_recipient(swaps: DataFrame, staged_blocks: DataFrame) -> DataFrame:
+def attach_fee_recipient(swaps: DataFrame, staged_blocks: DataFrame, with_timestamp: bool = False) -> DataFrame:
     """Left match on (chain, block_number); NULL fee_recipient when the block is unknown.
 
     No broadcast hint: the block table grows with history.  AQE turns the join
     into a broadcast at run time only when the measured block side is small.
     """
-    blocks = staged_blocks.select("chain", "block_number", "fee_recipient")
-    return swaps.join(blocks, ["chain", "block_number"], "left")
+    columns = ["chain", "block_number", "fee_recipient"] + (["block_timestamp"] if with_timestamp else [])
+    return swaps.join(staged_blocks.select(*columns), ["chain", "block_number"], "left")
 
 
 def label_staged_swaps(staged: DataFrame, dust_usdc: float = params.DUST_USDC,
@@ -40,12 +40,16 @@ def label_staged_swaps(staged: DataFrame, dust_usdc: float = params.DUST_USDC,
 
 def canonical_trades(staged_swaps: DataFrame, staged_blocks: DataFrame,
                      dust_usdc: float = params.DUST_USDC,
-                     dust_token: float = params.DUST_TOKEN) -> DataFrame:
-    """34 columns in the published order; no staged swap is dropped and no flag is NULL."""
+                     dust_token: float = params.DUST_TOKEN, with_block_timestamp: bool = False) -> DataFrame:
+    """34 columns in the published order; no staged swap is dropped and no flag is NULL.
+
+    ``with_block_timestamp`` appends the staged block's epoch-second timestamp
+    (NULL when the block is unknown) from the same join.
+    """
     df = label_staged_swaps(staged_swaps, dust_usdc, dust_token)
-    df = attach_fee_recipient(df, staged_blocks)
+    df = attach_fee_recipient(df, staged_blocks, with_timestamp=with_block_timestamp)
     df = df.withColumns({
         "pool": F.concat(F.col("token0_symbol"), F.lit("/"), F.col("token1_symbol")),
         "block_time": F.lit(None).cast("timestamp_ntz"),
     })
-    return df.select(*TRADE_COLUMNS)
+    return df.select(*TRADE_COLUMNS, *(["block_timestamp"] if with_block_timestamp else []))
