@@ -44,8 +44,10 @@ def staged_blocks_for_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_blocks(parsed)
 
 
-def trades_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trades.canonical_trades(staged_swaps(spark, data_dir), staged_blocks_for_trades(spark, data_dir))
+def trades_table(spark: SparkSession, data_dir: str, builder: bool = True) -> DataFrame:
+    """The canonical trades; ``builder=False`` for consumers that never read ``fee_recipient``."""
+    blocks = staged_blocks_for_trades(spark, data_dir) if builder else None
+    return trades.canonical_trades(staged_swaps(spark, data_dir), blocks)
 
 
 # ---------------------------------------------------------------- staging
@@ -123,11 +125,11 @@ def flag_sandwich_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trades_table(spark, data_dir).select(*_KEY, "is_clean")
+    return trades_table(spark, data_dir, builder=False).select(*_KEY, "is_clean")
 
 
 def flag_interesting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trades_table(spark, data_dir).select(*_KEY, "is_orderflow_interesting")
+    return trades_table(spark, data_dir, builder=False).select(*_KEY, "is_orderflow_interesting")
 
 
 def attach_fee_recipient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,15 +145,15 @@ def canonical_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- marts over trades
 
 def volume_by_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.volume_by_protocol(trades_table(spark, data_dir))
+    return marts.volume_by_protocol(trades_table(spark, data_dir, builder=False))
 
 
 def orderflow_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.orderflow_signals(trades_table(spark, data_dir))
+    return marts.orderflow_signals(trades_table(spark, data_dir, builder=False))
 
 
 def noise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.noise_summary(trades_table(spark, data_dir))
+    return marts.noise_summary(trades_table(spark, data_dir, builder=False))
 
 
 def volume_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +161,7 @@ def volume_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.trade_stats(trades_table(spark, data_dir))
+    return marts.trade_stats(trades_table(spark, data_dir, builder=False))
 
 
 def signal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +177,7 @@ def protocol_signal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qc_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.qc_kpis(trades_table(spark, data_dir))
+    return quality.qc_kpis(trades_table(spark, data_dir, builder=False))
 
 
 def run_meta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,19 +282,19 @@ def decode_v3_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- statistical tests over trades
 
 def wilson_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.wilson_rates(trades_table(spark, data_dir))
+    return inference.wilson_rates(trades_table(spark, data_dir, builder=False))
 
 
 def bootstrap_mean_ci(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.bootstrap_mean_ci(trades_table(spark, data_dir))
+    return inference.bootstrap_mean_ci(trades_table(spark, data_dir, builder=False))
 
 
 def bootstrap_noise_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.bootstrap_noise_share(trades_table(spark, data_dir))
+    return inference.bootstrap_noise_share(trades_table(spark, data_dir, builder=False))
 
 
 def mann_whitney_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.mann_whitney_volume(trades_table(spark, data_dir).select(
+    return inference.mann_whitney_volume(trades_table(spark, data_dir, builder=False).select(
         "volume_quote_stable", "is_orderflow_interesting"))
 
 

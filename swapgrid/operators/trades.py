@@ -38,16 +38,24 @@ def label_staged_swaps(staged: DataFrame, dust_usdc: float = params.DUST_USDC,
     return labels.with_outcome_flags(df)
 
 
-def canonical_trades(staged_swaps: DataFrame, staged_blocks: DataFrame,
+def canonical_trades(staged_swaps: DataFrame, staged_blocks: DataFrame | None,
                      dust_usdc: float = params.DUST_USDC,
                      dust_token: float = params.DUST_TOKEN, with_block_timestamp: bool = False) -> DataFrame:
     """34 columns in the published order; no staged swap is dropped and no flag is NULL.
 
     ``with_block_timestamp`` appends the staged block's epoch-second timestamp
-    (NULL when the block is unknown) from the same join.
+    (NULL when the block is unknown) from the same join.  With
+    ``staged_blocks=None`` the block join is skipped and ``fee_recipient`` is
+    NULL: for a consumer that never reads the builder this is the same table
+    at the cost of one scan, one shuffle and one join less, since a left join
+    on the block key never adds or drops a trade.
     """
     df = label_staged_swaps(staged_swaps, dust_usdc, dust_token)
-    df = attach_fee_recipient(df, staged_blocks, with_timestamp=with_block_timestamp)
+    if staged_blocks is None:
+        df = df.withColumns({"fee_recipient": F.lit(None).cast("string"),
+                             "block_timestamp": F.lit(None).cast("bigint")})
+    else:
+        df = attach_fee_recipient(df, staged_blocks, with_timestamp=with_block_timestamp)
     df = df.withColumns({
         "pool": F.concat(F.col("token0_symbol"), F.lit("/"), F.col("token1_symbol")),
         "block_time": F.lit(None).cast("timestamp_ntz"),
