@@ -22,6 +22,7 @@ def _topic(address: str) -> str:
 
 
 def _log(address, topic0, words, tx="0xabc", block="0x10", index="0x1", chain="ethereum", topics=None):
+    """A made-up landed Swap log (addresses and hashes invented for the test)."""
     data = "0x" + "".join(_word(w) for w in words)
     return (chain, address, topics if topics is not None else [topic0, _topic(SENDER), _topic(RECIPIENT)],
             data, block, tx, index, datetime(2026, 3, 5))

@@ -53,7 +53,7 @@ def test_golden_orderflow_summary(spark):
 
 
 def _staged(spark, rows):
-    """Minimal staged-swap-shaped rows: (chain, tx, pool, trader, direction, block, log)."""
+    """Minimal staged-swap-shaped rows: (chain, tx, pool, trader, direction, block, log), made up for the tests."""
     df = spark.createDataFrame(rows, "chain string, tx_hash string, pool_address string, trader string, "
                                      "direction string, block_number bigint, log_index bigint")
     return df
@@ -119,3 +119,13 @@ def test_invariants_on_tables(spark, sf_small):
     assert trades.where(F.col("is_self_churn") & ~F.col("is_multi_swap_tx")).count() == 0
     for flag in ("is_dust", "is_clean", "is_self_churn", "is_potential_sandwich_leg", "is_orderflow_interesting"):
         assert trades.where(F.col(flag).isNull()).count() == 0
+
+
+def test_dust_rate_never_falls_as_threshold_rises(spark, data_root):
+    import os
+    from swapgrid import jobs
+    sweep = jobs.dust_threshold_sweep(spark, os.path.join(data_root, "sf0.01")).orderBy("dust_usdc_threshold")
+    rows = sweep.collect()
+    assert [r.dust_usdc_threshold for r in rows] == [0.1, 0.5, 1.0, 5.0, 10.0]
+    for low, high in zip(rows, rows[1:]):
+        assert high.dust_rate >= low.dust_rate and high.clean_rate <= low.clean_rate
