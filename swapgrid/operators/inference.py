@@ -16,9 +16,10 @@ p-values use Commons Math (bundled with Spark) through ``java_method``.
 
 from __future__ import annotations
 
+import itertools
 import math
+from fractions import Fraction
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -188,26 +189,64 @@ MAX_RANK_BUCKETS = 65536
 VALUES_PER_BUCKET = 2_000_000
 
 
+def _partition_cumulative_table(m: int, limit: int) -> list[int]:
+    """P_m(x) for x = 0..limit: integer points c_0..c_m >= 0 with c_0 + 1 c_1 + ... + m c_m = x,
+    i.e. the coefficients of 1 / ((1 - q) (1 - q) (1 - q^2) ... (1 - q^m))."""
+    table = [1] * (limit + 1)                 # 1 / (1 - q)
+    for part in range(1, m + 1):
+        for x in range(part, limit + 1):
+            table[x] += table[x - part]
+    return table
+
+
+def _partition_cumulative(m: int, x: int, cache: dict) -> int:
+    """P_m(x) exactly for any x, by the quasi-polynomial structure of P_m.
+
+    P_m is a polynomial of degree m on each residue class modulo
+    L = lcm(1..m); it is interpolated (exact rationals) from m + 1 small
+    values of the class, so the cost does not depend on x.
+    """
+    if x < 0:
+        return 0
+    period = math.lcm(*range(1, m + 1))
+    points = m + 1
+    if "table" not in cache:
+        cache["table"] = _partition_cumulative_table(m, period * points)
+    table = cache["table"]
+    if x < len(table):
+        return table[x]
+    residue, j = x % period, x // period
+    values = [table[residue + k * period] for k in range(points)]
+    total = Fraction(0)
+    for k in range(points):
+        term = Fraction(values[k])
+        for other in range(points):
+            if other != k:
+                term *= Fraction(j - other, k - other)
+        total += term
+    return int(total)
+
+
 def _exact_mwu_sf(u: float, m: int, n: int) -> float:
-    """P(U >= u) under H0 for sample sizes m, n (no ties), from the Gaussian binomial.
+    """P(U >= u) under H0 for sample sizes m, n without ties, exactly.
 
-    Counts of U = 0..m*n are the coefficients of prod_{i=1..m} (1 - q^(n+i)) / (1 - q^i);
-    only the lower tail up to m*n - u is needed, by symmetry.
+    The counts of U are the coefficients of the Gaussian binomial
+    prod_{i=1..m} (1 - q^(n+i)) / (1 - q^i).  By symmetry
+    P(U >= u) = P(U <= m n - u); the cumulative count is an inclusion-exclusion
+    over the 2^m numerator terms of P_m (see :func:`_partition_cumulative`),
+    so the cost is independent of n.  Used only when min(m, n) <= 8.
     """
     m, n = min(m, n), max(m, n)
-    limit = int(m * n - math.ceil(u - 1e-9))
-    if limit < 0:
+    tail = m * n - math.ceil(u - 1e-9)
+    if tail < 0:
         return 0.0
-    coeffs = np.zeros(limit + 1)
-    coeffs[0] = 1.0
-    for i in range(1, m + 1):
-        step = n + i
-        if step <= limit:
-            coeffs[step:] -= coeffs[:-step].copy()
-        for start in range(i):
-            coeffs[start::i] = np.cumsum(coeffs[start::i])
-    total = math.comb(m + n, m)
-    return float(min(1.0, coeffs.sum() / total))
+    cache: dict = {}
+    count = 0
+    for size in range(m + 1):
+        for subset in itertools.combinations(range(1, m + 1), size):
+            shift = sum(n + i for i in subset)
+            count += (-1) ** size * _partition_cumulative(m, tail - shift, cache)
+    return float(min(Fraction(1), Fraction(count, math.comb(m + n, m))))
 
 
 def mann_whitney_volume(trades: DataFrame) -> DataFrame:

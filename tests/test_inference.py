@@ -156,3 +156,11 @@ def test_stat_tests_table(spark):
     assert all(r.hypothesis and r.interpretation for r in table)
     empty = spark.createDataFrame([], TRADE_COLUMNS)
     assert inference.stat_tests(empty).count() == 0
+
+
+def test_exact_u_tail_for_a_huge_group():
+    """The exact tail costs the same for any group size and stays a probability."""
+    mid = inference._exact_mwu_sf(4 * 10 ** 9, 8, 10 ** 9)
+    assert 0.5 <= mid <= 0.5 + 1e-6
+    assert inference._exact_mwu_sf(0, 8, 10 ** 9) == 1.0
+    assert inference._exact_mwu_sf(8 * 10 ** 9, 8, 10 ** 9) == pytest.approx(1 / math.comb(10 ** 9 + 8, 8))
