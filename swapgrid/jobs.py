@@ -458,3 +458,7 @@ def pool_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def builder_orderflow_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.builder_orderflow_rates(trades_table(spark, data_dir))
+
+
+def trader_churn_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.trader_churn_ranking(trades_table(spark, data_dir, builder=False))

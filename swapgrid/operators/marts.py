@@ -138,3 +138,22 @@ def builder_orderflow_rates(trades: DataFrame) -> DataFrame:
         "interesting_rate": r4(F.col("interesting_trades") / F.col("trades")),
         "sandwich_rate": r4(F.col("sandwich_legs") / F.col("trades")),
     })
+
+
+def trader_churn_ranking(trades: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` traders per chain by self-churn trades (then multi-swap trades, then address).
+
+    Per (chain, trader) counts are a partial aggregate; the per-chain ranking is
+    a row_number filter, which Spark turns into a partial group limit before
+    the shuffle, so a chain with millions of traders ships at most ``top`` rows
+    per task.  The limit is the report's purpose: a top-k list.
+    """
+    per_trader = trades.groupBy("chain", "trader").agg(
+        F.count(F.lit(1)).alias("trades"),
+        count_if(_flag("is_self_churn")).alias("self_churn_trades"),
+        count_if(_flag("is_multi_swap_tx")).alias("multi_swap_trades"),
+        F.coalesce(F.sum(_vol()), F.lit(0.0)).alias("volume_quote_stable"),
+    )
+    order = [F.col("self_churn_trades").desc(), F.col("multi_swap_trades").desc(), F.col("trader").asc()]
+    ranked = per_trader.withColumn("rank", F.row_number().over(Window.partitionBy("chain").orderBy(*order)))
+    return ranked.where(F.col("rank") <= top).withColumn("rank", F.col("rank").cast("int"))
