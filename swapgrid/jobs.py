@@ -268,7 +268,12 @@ def attach_pool_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode.decode_swaps(read_table(spark, data_dir, "swap_logs"), *_catalogue(spark, data_dir))
+    """Decoded swap rows; the malformed swap logs are written, with their reason, to a quarantine table."""
+    logs = read_table(spark, data_dir, "swap_logs")
+    pools, chains = _catalogue(spark, data_dir)
+    matched = decode.match_swap_logs(logs, pools, chains)
+    stores.append_quarantine(decode.quarantined_logs(matched), new_run_dir(spark, "quarantine"))
+    return decode.decode_swaps(logs, pools, chains)
 
 
 def decode_v2_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
