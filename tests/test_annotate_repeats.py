@@ -3,7 +3,6 @@
 import random
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from swapgrid import schemas
 from swapgrid.operators import labels
