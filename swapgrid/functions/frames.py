@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,7 +18,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return df
 
 
-def count_if(cond) -> "F.Column":
+def count_if(cond: Column) -> Column:
+    """Rows where ``cond`` is true (NULL counts as false), as a bigint aggregate."""
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
