@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "swapgrid",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session configured for the swap jobs: UTC clock, AQE with skew handling, no UI."""
+                  shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
+    """A session configured for the swap jobs: UTC clock, AQE with skew handling, no UI.
+
+    ``extra`` adds or overrides settings (for example the cluster-sized ones in
+    the README).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -27,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "swapgrid",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
