@@ -180,7 +180,8 @@ def train_label_classifier(frame: DataFrame, label: str, seed: int,
 
     Returns (model, test predictions with ``label`` and ``prediction``, agreement row).
     sklearn's C = 1 objective with balanced weights n / (2 x class size) equals
-    Spark's weighted mean loss with regParam = 1 / n_train.
+    Spark's weighted mean loss with regParam = 1 / n_train; the stopping
+    tolerance is 1e-4 and the iteration cap 1000, as in sklearn's defaults.
     """
     frame = frame.persist()        # read by the split's bucket counts and again by the split itself
     split = stratified_split(frame, label, seed, test_share).persist()
@@ -203,7 +204,7 @@ def train_label_classifier(frame: DataFrame, label: str, seed: int,
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                            regParam=1.0 / n_train, elasticNetParam=0.0, standardization=False,
-                           maxIter=1000, tol=1e-6),
+                           maxIter=1000, tol=1e-4),
     ])
     model = pipeline.fit(train)
     if model_path:
