@@ -263,8 +263,10 @@ def mann_whitney_volume(trades: DataFrame) -> DataFrame:
 
 
 def _mann_whitney_from_values(spark: SparkSession, values: DataFrame) -> DataFrame:
+    probs = [i / MIN_RANK_BUCKETS for i in range(1, MIN_RANK_BUCKETS)]
     sizes = values.agg(F.sum("c1").alias("n1"), F.sum("c2").alias("n2"),
-                       F.count(F.lit(1)).alias("distinct")).collect()[0]
+                       F.count(F.lit(1)).alias("distinct"),
+                       F.percentile_approx("v", probs, 4 * MIN_RANK_BUCKETS).alias("cuts")).collect()[0]
     n1, n2 = int(sizes["n1"] or 0), int(sizes["n2"] or 0)
     if n1 < 3 or n2 < 3:
         return spark.createDataFrame([], schemas.TEST_ROW)
@@ -272,9 +274,13 @@ def _mann_whitney_from_values(spark: SparkSession, values: DataFrame) -> DataFra
 
     # Equal-depth buckets over the distinct values; bucket totals (one row per bucket) give
     # each bucket's offset, and a window inside each bucket gives the rest of the prefix sums.
+    # The first pass found cut points for MIN_RANK_BUCKETS buckets; more values need more cuts.
     buckets = min(MAX_RANK_BUCKETS, max(MIN_RANK_BUCKETS, math.ceil(sizes["distinct"] / VALUES_PER_BUCKET)))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(values.approxQuantile("v", probs, 1.0 / (4 * buckets))))
+    if buckets == MIN_RANK_BUCKETS:
+        cuts = sorted(set(sizes["cuts"] or []))
+    else:
+        finer = [i / buckets for i in range(1, buckets)]
+        cuts = sorted(set(values.approxQuantile("v", finer, 1.0 / (4 * buckets))))
     splits = [-math.inf] + [c for c in cuts if math.isfinite(c)] + [math.inf]
     splits = sorted(set(splits))
     if len(splits) < 3:
