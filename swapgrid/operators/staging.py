@@ -28,15 +28,17 @@ COPY_KEY = ["chain", "tx_hash", "log_index", "block_number", "ingested_date"]
 def dedupe_swaps(raw_swaps: DataFrame) -> DataFrame:
     """One stored row per (chain, tx_hash, log_index): the highest block wins, then the latest write.
 
-    Exact copies are collapsed first by a partial (map-side) aggregate on the
-    copy key, so even a swap landed millions of times reaches the shuffle as
-    one row per task.  The survivors are then hash-partitioned on
-    (chain, tx_hash); every later window keyed by a superset of it
-    (self-churn, multi-swap) reuses that exchange.
+    Exact copies are collapsed first by a partial (map-side) hash aggregate,
+    so even a swap landed millions of times reaches the shuffle as one row per
+    task.  Rows equal on the copy key are copies, identical in every column, so
+    a whole-row distinct collapses exactly them, with an empty aggregation
+    buffer (a hash aggregate, no map-side sort).  The survivors are then
+    hash-partitioned on (chain, tx_hash); every later window keyed by a
+    superset of it (self-churn, multi-swap) reuses that exchange.
     """
     w = Window.partitionBy("chain", "tx_hash", "log_index").orderBy(
         F.col("block_number").desc_nulls_last(), F.col("ingested_date").desc_nulls_last())
-    return (raw_swaps.dropDuplicates(COPY_KEY).repartition("chain", "tx_hash")
+    return (raw_swaps.distinct().repartition("chain", "tx_hash")
             .withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1)
             .drop("_rank"))
