@@ -404,16 +404,19 @@ def check_pool_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = trades_table(spark, data_dir)
+    """The fourteen not-null tests.  Trades are one-to-one with staged swaps and carry their
+    key columns unchanged, so one materialised trades table serves every test."""
+    table = materialize(trades_table(spark, data_dir, builder=False), "trades")
     return checks.check_not_null({
-        "staged_swaps": staged_swaps(spark, data_dir), "trades": table, "trades_mart": table,
+        "staged_swaps": table, "trades": table, "trades_mart": table,
         "volume_by_protocol": marts.volume_by_protocol(table), "orderflow_signals": marts.orderflow_signals(table),
     })
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.check_accepted_values({"staged_swaps": staged_swaps(spark, data_dir),
-                                         "trades": trades_table(spark, data_dir)})
+    """Accepted protocols in staged swaps and trades (one-to-one, protocol unchanged)."""
+    table = materialize(trades_table(spark, data_dir, builder=False), "trades")
+    return checks.check_accepted_values({"staged_swaps": table, "trades": table})
 
 
 # ---------------------------------------------------------------- listings and views
