@@ -40,20 +40,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``).
 
     On a cluster the setting must name shared storage; it is never replaced.
-    Only a local session without the setting gets a folder of its own.
+    Only a local session without the setting gets a folder of its own, which the
+    Spark context then remembers.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    local = tempfile.mkdtemp(prefix="swapgrid-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="swapgrid-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -61,6 +57,33 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch:
+    """Intermediate tables of one run, written as Parquet under the shared folder.
+
+    ``save`` computes a table once and reads it back: later steps prune its
+    columns at the scan, and a lost executor costs a re-read instead of a
+    recomputation.  ``drop`` removes the tables named, and only tables that this
+    object wrote; call it once nothing that is still to be computed reads them.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, name)
+        self.saved: set[str] = set()
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.mode("error").option("compression", "zstd").parquet(path)
+        self.saved.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in set(names) & self.saved:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.saved.discard(name)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
