@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapgrid.llm import decontamination, licences, mixing, quality, simhash, toxicity
+from swapgrid.llm import decontamination, licences, lines, mixing, pages, privacy, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,27 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that every document gives to a mix of sources by weight."""
     return mixing.mix(_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and disclosing terms in every document, as counted and listed spans."""
+    found = privacy.find_personal_data(_table(spark, data_dir, "documents"))
+    listed = [F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+              for spans in (F.col("base"), F.concat("base", "disclosing"))]
+    kinds = F.col("base.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in privacy.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(listed[0], 256).alias("base_sha256"), listed[1].alias("spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without lines that repeat or nearly repeat an earlier one."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(docs).select(
+        "doc_id", F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"), "text")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_main_text(_table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
