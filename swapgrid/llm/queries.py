@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapgrid.llm import decontamination, licences, lines, mixing, pages, privacy, quality, simhash, toxicity
+from swapgrid.llm import (
+    decontamination, licences, lines, mixing, pages, privacy, quality, simhash, substrings, toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +75,9 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return pages.extract_main_text(_table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    kept = substrings.remove_repeated_strings(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
