@@ -64,6 +64,8 @@ class Scratch:
     columns at the scan, and a lost executor costs a re-read instead of a
     recomputation.  ``drop`` removes the tables named, and only tables that this
     object wrote; call it once nothing that is still to be computed reads them.
+    It also asks the JVM to collect its garbage, because Spark deletes the shuffle
+    files of finished steps only then.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -82,6 +84,7 @@ class Scratch:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
             self.saved.discard(name)
+        self.spark._jvm.System.gc()
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
