@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapgrid.functions.frames import bounded_broadcast
-from swapgrid.llm.text import map_rows, text_bytes
+from swapgrid.llm.text import map_arrays, map_rows, text_bytes
 from swapgrid.session import Scratch
 
 #: Strings of so many bytes are removed if they occur earlier.
@@ -98,37 +98,51 @@ class Positions:
         return seed, rank, first, last, np.isin(seed, values[counts > 1])
 
 
-def _seeds(doc_id: int | None, text: bytes) -> list[tuple]:
-    return [(doc_id, Positions(text, False).seeds.view(np.int64).tolist())] if len(text) >= LENGTH else []
+def _repeats(keys: np.ndarray) -> np.ndarray:
+    """Which keys also stand earlier."""
+    _, first = np.unique(keys, return_index=True)
+    again = np.ones(len(keys), bool)
+    again[first] = False
+    return again
 
 
-def _runs(doc_id: int | None, text: bytes, live: list[int]) -> list[tuple]:
-    if len(text) < LENGTH:
-        return []
+def _seeds(text: bytes) -> tuple[np.ndarray]:
+    return (Positions(text, False).seeds.view(np.int64) if len(text) >= LENGTH else np.empty(0, np.int64),)
+
+
+def _runs(text: bytes, live: list[int]) -> tuple[np.ndarray, ...]:
     seed, rank, first, last, again = Positions(text).runs(np.array(live, np.int64).view(np.uint64))
-    return list(zip([doc_id] * len(seed), seed.view(np.int64).tolist(), rank.view(np.int64).tolist(),
-                    first.tolist(), last.tolist(), again.tolist()))
+    inner = _repeats(_pair(seed, rank))
+    return (seed.view(np.int64), rank.view(np.int64), first.astype(np.int32), last.astype(np.int32), again, inner)
+
+
+def _windows(text: bytes, ranges: list[int]) -> tuple[np.ndarray, ...]:
+    *_, rank = ranks(np.frombuffer(text, np.uint8), SEED_LENGTH, LENGTH)
+    first, last = _unpacked(ranges)
+    start = np.concatenate([np.arange(a, b + 1, dtype=np.int32) for a, b in zip(first.tolist(), last.tolist())])
+    rank = rank[start]
+    return start, rank.view(np.int64), _repeats(rank)
 
 
-def _windows(doc_id: int | None, text: bytes, ranges: list[dict]) -> Iterator[tuple]:
-    if len(text) >= LENGTH:
-        *_, rank = ranks(np.frombuffer(text, np.uint8), SEED_LENGTH, LENGTH)
-        rank = rank.view(np.int64)
-        for r in ranges:
-            yield from ((doc_id, r["first"] + n, value)
-                        for n, value in enumerate(rank[r["first"]:r["last"] + 1].tolist()))
+def remove_ranges(text: bytes, ranges: list[int]) -> tuple[bytes, int]:
+    """The text without the bytes of the windows in packed ranges, and the number of gaps this leaves."""
+    first, last = _unpacked(ranges)
+    size = len(text)
+    ends = np.minimum(np.maximum.accumulate(last) + LENGTH, size)
+    gaps = np.flatnonzero(np.r_[True, first[1:] > ends[:-1]])
+    starts = np.minimum(first[gaps], size).tolist()
+    stops = ends[np.r_[gaps[1:] - 1, len(ends) - 1]].tolist()
+    kept = [text[a:b] for a, b in zip([0, *stops], [*starts, size])]
+    return b"".join(kept), len(gaps)
 
 
-def remove_ranges(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
-    """The text without the bytes of the given windows (first and last start), and the number of gaps."""
-    kept, at, gaps = [], 0, 0
-    for first, last in sorted(ranges):
-        first, end = min(first, len(text)), min(last + LENGTH, len(text))
-        if first > at or not gaps:
-            kept.append(text[at:first])
-            gaps += end > first
-        at = max(at, end)
-    return b"".join(kept) + text[at:], gaps
+#: First and last window of a range in one number, which is cheap to gather and to sort.
+_PACKED = "collect_list(shiftleft(cast(first as bigint), 32) + last) as ranges"
+
+
+def _unpacked(ranges: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    packed = np.sort(np.array(ranges, np.int64))
+    return packed >> 32, packed & 0xFFFFFFFF
 
 
 def _with_lists(docs: DataFrame, lists: DataFrame) -> DataFrame:
@@ -140,43 +154,46 @@ def _with_lists(docs: DataFrame, lists: DataFrame) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """``(doc_id, ranges)``: the windows of ``LENGTH`` bytes that also start earlier, as first and last starts."""
-    seeds = scratch.save(map_rows(text_bytes(docs), _seeds, "doc_id long, seeds array<long>"), "seeds")
-    single = seeds.select("doc_id", F.explode("seeds").alias("seed"))
-    shared = scratch.save(single.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "shared")
-    live = single.join(bounded_broadcast(shared, BROADCAST_SEEDS), "seed").groupBy("doc_id").agg(
+    seeds = scratch.save(map_arrays(text_bytes(docs), _seeds, "doc_id long, seed long"), "seeds")
+    shared = scratch.save(seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "shared")
+    live = seeds.join(bounded_broadcast(shared, BROADCAST_SEEDS), "seed").groupBy("doc_id").agg(
         F.collect_set("seed").alias("live"))
     live = scratch.save(live, "live")
     scratch.drop("seeds", "shared")
 
-    runs = scratch.save(map_rows(_with_lists(docs, live).select("doc_id", "body", "live"), _runs,
-                                 "doc_id long, seed long, rank long, first int, last int, again boolean"), "runs")
+    # ``inner`` rows repeat an earlier row of the same document, so only ids have to be compared.
+    runs = scratch.save(map_arrays(
+        _with_lists(docs, live).select("doc_id", "body", "live").where(F.length("body") >= LENGTH), _runs,
+        "doc_id long, seed long, rank long, first int, last int, again boolean, inner boolean"), "runs")
     scratch.drop("live")
-    texts = runs.groupBy("seed", "rank").agg(F.min(F.struct("doc_id", "first", "last")).alias("owner"),
-                                             F.count("*").alias("n"), F.max("again").alias("again"))
-    texts = scratch.save(texts, "texts")
-    copied = texts.where("n > 1").select("seed", "rank", "owner")
-    later = runs.join(copied, ["seed", "rank"]).where(
-        F.struct("doc_id", "first") != F.struct("owner.doc_id", "owner.first")).select("doc_id", "first", "last")
-
+    texts = scratch.save(runs.groupBy("seed", "rank").agg(
+        F.min("doc_id").alias("owner"), F.count("*").alias("n"), F.max("again").alias("again")), "texts")
     # Runs that are alike in part only: their windows are ranked one by one.
-    mixed = texts.groupBy("seed").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again")
-    partly = texts.select("seed", "owner").join(mixed.select("seed"), "seed").groupBy("owner.doc_id").agg(
-        F.collect_list(F.struct("owner.first", "owner.last")).alias("ranges"))
-    partly = scratch.save(partly, "partly")
-    windows = scratch.save(map_rows(_with_lists(docs, partly).select("doc_id", "body", "ranges"), _windows,
-                                    "doc_id long, start int, rank long"), "windows")
-    firsts = windows.groupBy("rank").agg(F.min(F.struct("doc_id", "start")).alias("owner"), F.count("*").alias("n"))
-    single_later = windows.join(firsts.where("n > 1"), "rank").where(F.struct("doc_id", "start") != F.col("owner"))
-    later = later.union(single_later.select("doc_id", "start", "start"))
-    ranges = scratch.save(later.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "ranges")
-    scratch.drop("runs", "texts", "partly", "windows")
+    mixed = texts.groupBy("seed").agg(F.count("*").alias("n"), F.max("again").alias("again"))
+    mixed = mixed.where("n > 1 or again").select("seed", F.lit(True).alias("mixed"))
+    known = texts.join(mixed, "seed", "left").where("n > 1 or mixed").select("seed", "rank", "owner", "mixed")
+    later = F.col("inner") | ~F.col("doc_id").eqNullSafe(F.col("owner"))
+    judged = scratch.save(runs.join(known, ["seed", "rank"]).select(
+        "doc_id", "first", "last", later.alias("later"), "mixed").where("later or mixed"), "judged")
+    scratch.drop("runs", "texts")
+
+    partly = scratch.save(judged.where("not later").groupBy("doc_id").agg(
+        F.expr(_PACKED)), "partly")
+    windows = scratch.save(map_arrays(_with_lists(docs, partly).select("doc_id", "body", "ranges"), _windows,
+                                      "doc_id long, start int, rank long, inner boolean"), "windows")
+    scratch.drop("partly")
+    firsts = windows.groupBy("rank").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n")).where("n > 1")
+    again = windows.join(scratch.save(firsts.select("rank", "owner"), "firsts"), "rank").where(later)
+    ranges = judged.where("later").select("doc_id", "first", "last").union(again.select("doc_id", "start", "start"))
+    ranges = scratch.save(ranges.groupBy("doc_id").agg(F.expr(_PACKED)), "ranges")
+    scratch.drop("judged", "windows", "firsts")
     return ranges
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """Each document's bytes without those covered by a string of ``LENGTH`` bytes that starts earlier.
 
-    Earlier means in a document with a smaller ``doc_id`` (NULL is smallest) or
+    Earlier means in a document with a smaller ``doc_id`` (NULL comes last) or
     further ahead in the same one; strings are judged on the input.  Returns
     ``doc_id, n_bytes, n_removed, n_spans, kept``, with ``kept`` the remaining
     bytes, which may cut a character.  NULL and short texts lose nothing.  Rows that
@@ -185,8 +202,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "substrings")
     ranges = repeated_windows(docs, scratch)
 
-    def cut(doc_id: int | None, text: bytes, found: list[dict]) -> list[tuple]:
-        kept, gaps = remove_ranges(text, [(r["first"], r["last"]) for r in found])
+    def cut(doc_id: int | None, text: bytes, found: list[int]) -> list[tuple]:
+        kept, gaps = remove_ranges(text, found)
         return [(doc_id, len(text), len(text) - len(kept), gaps, kept)]
 
     changed = map_rows(_with_lists(docs, ranges).select("doc_id", "body", "ranges"), cut,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,29 @@ def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: st
     return df.mapInArrow(run, schema)
 
 
+def map_arrays(df: DataFrame, function: Callable[..., tuple], schema: str) -> DataFrame:
+    """Like ``map_rows``, for functions that return equally long NumPy arrays, one for each column.
+
+    The first column of ``df`` is the key: it isn't passed on, and it is repeated
+    beside the rows that the function makes of the others.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(column.to_pylist() for column in batch.columns[1:]))
+            parts, sizes, start = [], [], 0
+            for n, values in enumerate(rows, 1):
+                parts.append(function(*values))
+                sizes.append(len(parts[-1][0]))
+                if sum(sizes[-64:]) > 500_000 or n % 512 == 0 or n == len(batch):
+                    key = batch.column(0).take(pa.array(np.repeat(np.arange(start, n), sizes)))
+                    columns = [pa.array(np.concatenate(c)) for c in zip(*parts)]
+                    yield pa.RecordBatch.from_arrays([key, *columns], names)
+                    parts, sizes, start = [], [], n
+
+    names = [field.split()[0] for field in schema.split(",")]
+    return df.mapInArrow(run, schema)
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = zip(*rows)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
