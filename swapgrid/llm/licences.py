@@ -46,7 +46,7 @@ TELLING = ["cc", "cc0", "license", "noncommercial", "permission", "redistributio
 #: How many of a file's rarest licence words are looked up.
 LOOKED_UP = 6
 #: Share of a template's words that must stand in their places.
-MIN_SHARE = 0.7
+MIN_SHARE = 0.6
 
 
 def text_words(text: Column) -> Column:
