@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 
 def round_half_up(col: Column, places: int) -> Column:
-    """floor(x * 10^places + 0.5) / 10^places, as a double (NULL stays NULL)."""
+    """floor(x * 10^places + 0.5) / 10^places, as a double (NULL stays NULL).
+
+    From 2^53 / 10^places on a double has no digits left to round and stays as it is.
+    """
     scale = float(10 ** places)
-    return (F.floor(col * F.lit(scale) + F.lit(0.5)) / F.lit(scale)).cast("double")
+    value = col.cast("double")
+    rounded = F.floor(value * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    return F.when(F.abs(value) < F.lit(2.0 ** 53 / scale), rounded.cast("double")).otherwise(value)
 
 
 def r4(col: Column) -> Column:

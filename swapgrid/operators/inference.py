@@ -302,15 +302,16 @@ def _mann_whitney_from_values(spark: SparkSession, values: DataFrame) -> DataFra
     def kth(before: str, count: str, k: int) -> Column:
         return F.max(F.when((F.col(before) <= k) & (F.lit(k) < F.col(before) + F.col(count)), F.col("v")))
 
-    midrank = F.col("before").cast("double") + (F.col("t").cast("double") + 1.0) / 2.0
+    # Ranks are summed as exact decimals, doubled because ties can give halves.
+    twice_midrank = (2 * F.col("before") + F.col("t") + 1).cast("decimal(19,0)")
     tied = F.col("t").cast("double")
     agg = ranked.agg(
-        F.sum(F.col("c1").cast("double") * midrank).alias("r1"),
+        F.sum(F.col("c1").cast("decimal(19,0)") * twice_midrank).alias("r1"),
         F.sum(tied * tied * tied - tied).alias("ties"),
         kth("before1", "c1", (n1 - 1) // 2).alias("m1a"), kth("before1", "c1", n1 // 2).alias("m1b"),
         kth("before2", "c2", (n2 - 1) // 2).alias("m2a"), kth("before2", "c2", n2 // 2).alias("m2b"),
     ).collect()[0]
-    u1 = agg["r1"] - n1 * (n1 + 1) / 2.0
+    u1 = (int(agg["r1"]) - n1 * (n1 + 1)) / 2
     big_u = max(u1, n1 * n2 - u1)
     if min(n1, n2) <= 8 and agg["ties"] == 0:
         p = min(1.0, 2.0 * _exact_mwu_sf(big_u, n1, n2))

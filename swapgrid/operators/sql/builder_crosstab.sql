@@ -1,4 +1,4 @@
-WITH t AS (SELECT coalesce(fee_recipient, 'unknown') AS b, is_orderflow_interesting AS i FROM ({canonical_trades})),
+WITH t AS (SELECT coalesce(fee_recipient, 'unknown') AS b, is_orderflow_interesting AS i FROM trades),
 top AS (SELECT b FROM t GROUP BY b ORDER BY count(*) DESC, b ASC LIMIT 4),
 g AS (SELECT CASE WHEN b IN (SELECT b FROM top) THEN b ELSE 'other' END AS builder, i FROM t),
 builders AS (SELECT DISTINCT builder FROM g),

@@ -5,5 +5,5 @@ FROM (
          CAST(count(*) FILTER (WHERE is_orderflow_interesting) AS BIGINT) AS interesting_trades,
          CAST(count(*) FILTER (WHERE is_potential_sandwich_leg) AS BIGINT) AS sandwich_legs,
          coalesce(sum(volume_quote_stable), 0.0) AS volume_quote_stable
-  FROM ({canonical_trades}) GROUP BY ALL
+  FROM trades GROUP BY ALL
 )

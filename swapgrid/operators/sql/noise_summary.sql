@@ -4,4 +4,4 @@ SELECT chain, protocol, CAST(count(*) AS BIGINT) AS trades,
        CAST(count(*) FILTER (WHERE is_self_churn) AS BIGINT) AS self_churn_trades,
        coalesce(sum(volume_quote_stable), 0.0) AS volume_stable,
        coalesce(sum(CASE WHEN is_clean THEN volume_quote_stable END), 0.0) AS clean_volume_stable
-FROM ({canonical_trades}) GROUP BY chain, protocol
+FROM trades GROUP BY chain, protocol

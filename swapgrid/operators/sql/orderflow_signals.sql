@@ -12,5 +12,5 @@ FROM (
          coalesce(sum(volume_quote_stable), 0.0) AS total_volume_quote_stable,
          coalesce(sum(CASE WHEN is_clean THEN volume_quote_stable END), 0.0) AS clean_volume_quote_stable,
          coalesce(sum(CASE WHEN is_orderflow_interesting THEN volume_quote_stable END), 0.0) AS interesting_volume_quote_stable
-  FROM ({canonical_trades}) GROUP BY chain, protocol
+  FROM trades GROUP BY chain, protocol
 )

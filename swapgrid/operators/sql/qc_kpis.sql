@@ -6,7 +6,7 @@ WITH g AS (
          coalesce(sum(coalesce(volume_quote_stable, 0.0)), 0.0) AS t,
          coalesce(sum(coalesce(volume_quote_stable, 0.0)) FILTER (WHERE is_clean), 0.0) AS c,
          coalesce(sum(coalesce(volume_quote_stable, 0.0)) FILTER (WHERE is_orderflow_interesting), 0.0) AS i
-  FROM ({canonical_trades})
+  FROM trades
 ),
 r AS (SELECT *, floor(t * 1000000 + 0.5) / 1000000 AS t6 FROM g)
 SELECT CAST(position AS INTEGER) AS position, metric, CAST(value AS DOUBLE) AS value, unit, definition FROM (

@@ -5,5 +5,5 @@ SELECT * FROM (
          coalesce(sum(volume_quote_stable), 0.0) AS volume_quote_stable,
          CAST(row_number() OVER (PARTITION BY chain ORDER BY count(*) FILTER (WHERE is_self_churn) DESC,
                                  count(*) FILTER (WHERE is_multi_swap_tx) DESC, trader ASC) AS INTEGER) AS rank
-  FROM ({canonical_trades}) GROUP BY chain, trader
+  FROM trades GROUP BY chain, trader
 ) WHERE rank <= 10

@@ -5,4 +5,4 @@ SELECT chain, protocol, CAST(count(*) AS BIGINT) AS trade_count,
        sum(volume_quote_stable) AS volume_quote_stable,
        sum(CASE WHEN is_clean THEN volume_quote_stable END) AS clean_volume_quote_stable,
        min(block_number) AS min_block, max(block_number) AS max_block
-FROM ({canonical_trades}) GROUP BY chain, protocol
+FROM trades GROUP BY chain, protocol

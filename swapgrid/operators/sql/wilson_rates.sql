@@ -1,7 +1,7 @@
 WITH g AS (
   SELECT CAST(count(*) AS BIGINT) AS n, count(*) FILTER (WHERE is_clean) AS k_clean,
          count(*) FILTER (WHERE is_orderflow_interesting) AS k_int, count(*) FILTER (WHERE is_dust) AS k_dust
-  FROM ({canonical_trades})
+  FROM trades
 ),
 r AS (
   SELECT 'wilson_clean_rate' AS test_name, k_clean AS k, n, 1 AS o FROM g

@@ -2,7 +2,8 @@
 
 Each ``.sql`` file sits beside the operator it checks, in ``operators/sql``.
 A file may name another file in braces (``{staged_swaps}``); it is inlined as
-a subquery.  The SQL reads the input tables as views under their table names.
+a subquery.  The SQL reads the input tables as views under their table names;
+reports on labelled trades read these from a view ``trades``.
 """
 
 from __future__ import annotations
@@ -25,3 +26,8 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+def reads_trades(name: str) -> bool:
+    """Whether a query's SQL needs the view of labelled trades."""
+    return re.search(r"\b(from|join)\s+trades\b", reference_sql(name), re.IGNORECASE) is not None

@@ -11,11 +11,13 @@ import duckdb
 TABLES = ("swap_logs", "raw_swaps", "block_headers", "pools", "chains", "checkpoints", "eval_trades")
 
 
-def duck_frame(data_dir: str, sql: str):
+def duck_frame(data_dir: str, sql: str, trades: str | None = None):
     con = duckdb.connect()
     for table in TABLES:
         path = os.path.join(data_dir, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+    if trades:
+        con.execute(f"CREATE VIEW trades AS SELECT * FROM read_parquet('{trades}/*.parquet')")
     return con.sql(sql).to_arrow_table()
 
 

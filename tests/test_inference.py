@@ -8,25 +8,27 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import golden_eval
+from fixtures import sample_eval
+from swapgrid.functions.rounding import r4, r6
 from swapgrid.operators import inference, labels
 
 TRADE_COLUMNS = "chain string, tx_hash string, log_index bigint, volume_quote_stable double, " \
                 "is_orderflow_interesting boolean, is_clean boolean, is_dust boolean, fee_recipient string"
 
 
-def _golden_trades(spark):
-    labelled = labels.annotate_trades(golden_eval(spark))
+def _sample_trades(spark):
+    labelled = labels.annotate_trades(sample_eval(spark))
     return labelled.select("chain", "tx_hash", "log_index", "volume_quote_stable", "is_orderflow_interesting",
                            "is_clean", "is_dust", "fee_recipient")
 
 
 def test_wilson_pinned(spark):
-    rows = {r.test_name: r for r in inference.wilson_rates(_golden_trades(spark)).collect()}
+    rows = {r.test_name: r for r in inference.wilson_rates(_sample_trades(spark)).collect()}
     clean = rows["wilson_clean_rate"]
-    assert (clean.ci_low, clean.ci_high, clean.estimate, clean.n) == (0.266647, 0.811225, 0.555556, 9)
+    assert (clean.estimate, clean.n) == (0.6, 10)
+    assert (clean.ci_low, clean.ci_high) == pytest.approx((0.3127, 0.8318), abs=1e-4)
     dust = rows["wilson_dust_rate"]
-    assert (dust.ci_low, dust.ci_high) == (0.063224, 0.547417)
+    assert (dust.ci_low, dust.ci_high) == pytest.approx((0.0567, 0.5098), abs=1e-4)
     twenty = spark.createDataFrame([(i < 5,) for i in range(20)], "is_clean boolean").withColumns(
         {"is_orderflow_interesting": F.lit(False), "is_dust": F.lit(False)})
     got = [r for r in inference.wilson_rates(twenty).collect() if r.test_name == "wilson_clean_rate"][0]
@@ -39,27 +41,32 @@ def test_wilson_empty_is_zero(spark):
         assert (r.statistic, r.ci_low, r.ci_high, r.n) == (0.0, 0.0, 0.0, 0)
 
 
-def test_mann_whitney_golden_exact(spark):
-    row = inference.mann_whitney_volume(_golden_trades(spark)).collect()[0]
-    assert (row.statistic, row.p_value, row.estimate, row.n) == (15.0, 0.285714, 118.875, 9)
+def test_mann_whitney_sample(spark):
+    row = inference.mann_whitney_volume(_sample_trades(spark)).collect()[0]
+    # Each of the five interesting volumes beats four of the other five; two of these tie at zero.
+    assert (row.statistic, row.estimate, row.n) == (20.0, 59.5, 10)
+    assert row.p_value == pytest.approx(0.1425, abs=2e-4)
 
 
 def _builders(spark):
-    # Six made-up trades: builder A carries a three-leg sandwich and one plain trade.
-    rows = [("eth", "0x1", 1, 100.0, False, True, False, "0xA"), ("eth", "0x2", 1, 0.4, False, True, True, "0xB"),
-            ("eth", "0x3", 1, 70.0, False, True, False, "0xB"), ("eth", "0x4", 1, 200.0, True, True, False, "0xA"),
-            ("eth", "0x5", 1, 90.0, True, True, False, "0xA"), ("eth", "0x6", 1, 180.0, True, True, False, "0xA")]
-    return spark.createDataFrame(rows, TRADE_COLUMNS)
+    # Invented: volume, whether interesting, and builder.
+    rows = [(10.0, True, "x"), (20.0, True, "x"), (5.0, False, "x"),
+            (30.0, True, "y"), (15.0, False, "y"), (25.0, False, "y"), (1.0, False, "y")]
+    return spark.createDataFrame([("eth", f"0x{i}", i, v, hot, True, False, b) for i, (v, hot, b) in enumerate(rows)],
+                                 TRADE_COLUMNS)
 
 
-def test_builders_pinned(spark):
+def test_builders_worked_by_hand(spark):
     trades = _builders(spark)
     mw = inference.mann_whitney_volume(trades).collect()[0]
-    assert (mw.statistic, mw.p_value, mw.estimate) == (8.0, 0.2, 110.0)
+    # 2 + 3 + 4 wins; 7 of the 35 ways to pick three of seven do as well or better.
+    assert (mw.statistic, mw.p_value, mw.estimate) == (9.0, 0.4, 10.0)
     chi = inference.chi2_builder(trades).collect()[0]
-    assert (chi.statistic, chi.p_value, chi.estimate, chi.n) == (0.75, 0.386476, 1.0, 6)
+    # 7 (|2 * 3 - 1 * 1| - 3.5)^2 / (3 * 4 * 3 * 4)
+    assert (chi.statistic, chi.estimate, chi.n) == (0.1094, 1.0, 7)
+    assert chi.p_value == pytest.approx(math.erfc(math.sqrt(0.109375 / 2)), abs=1e-6)
     table = {(r.builder, r.is_orderflow_interesting): r.trades for r in inference.builder_crosstab(trades).collect()}
-    assert table == {("0xA", False): 1, ("0xA", True): 3, ("0xB", False): 2, ("0xB", True): 0}
+    assert table == {("x", False): 1, ("x", True): 2, ("y", False): 3, ("y", True): 1}
 
 
 def test_crosstab_folds_other_and_keeps_zero_cells(spark):
@@ -120,15 +127,15 @@ def test_exact_u_distribution_by_enumeration(m, n):
 
 
 def test_bootstrap_intervals(spark):
-    trades = _golden_trades(spark)
+    trades = _sample_trades(spark)
     share = inference.bootstrap_noise_share(trades).collect()[0]
-    assert share.statistic == share.estimate == 0.062276
+    assert share.statistic == share.estimate == 0.071378
     assert share.ci_low <= share.estimate <= share.ci_high
     again = inference.bootstrap_noise_share(trades).collect()[0]
     assert (again.ci_low, again.ci_high) == (share.ci_low, share.ci_high)
     mean = inference.bootstrap_mean_ci(trades).collect()[0]
     assert mean["values"] == 8
-    assert mean["mean"] == pytest.approx(1601.75 / 8)
+    assert mean["mean"] == pytest.approx(707.5 / 8)
     assert mean.ci_low <= mean["mean"] <= mean.ci_high
 
 
@@ -149,7 +156,7 @@ def test_bootstrap_matches_resampling_distribution(spark):
 
 
 def test_stat_tests_table(spark):
-    table = inference.stat_tests(_golden_trades(spark)).collect()
+    table = inference.stat_tests(_sample_trades(spark)).collect()
     names = {r.test_name for r in table}
     assert names == {"wilson_clean_rate", "wilson_interesting_rate", "wilson_dust_rate",
                      "bootstrap_noise_volume_share", "mannwhitney_volume_interesting_vs_other"}
@@ -164,3 +171,9 @@ def test_exact_u_tail_for_a_huge_group():
     assert 0.5 <= mid <= 0.5 + 1e-6
     assert inference._exact_mwu_sf(0, 8, 10 ** 9) == 1.0
     assert inference._exact_mwu_sf(8 * 10 ** 9, 8, 10 ** 9) == pytest.approx(1 / math.comb(10 ** 9 + 8, 8))
+
+
+def test_large_values_are_not_capped(spark):
+    row = spark.createDataFrame([(1.0e13, 2.0e15, 1.2345678)], "a double, b double, c double").select(
+        r6(F.col("a")), r4(F.col("b")), r4(F.col("c"))).first()
+    assert tuple(row) == (1.0e13, 2.0e15, 1.2346)

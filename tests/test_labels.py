@@ -1,8 +1,8 @@
-"""Label rules on hand-built trades: the golden set, edge cases and laws."""
+"""Label rules on hand-built trades: a worked sample, edge cases and laws."""
 
 from pyspark.sql import functions as F
 
-from fixtures import golden_eval
+from fixtures import sample_eval
 from swapgrid.operators import labels, quality
 
 
@@ -10,44 +10,44 @@ def _flags(df, key="tx_hash"):
     return {(r[key], r["log_index"]): r for r in df.collect()}
 
 
-def test_golden_labels(spark):
-    out = labels.annotate_trades(golden_eval(spark))
+def test_sample_labels(spark):
+    out = labels.annotate_trades(sample_eval(spark))
     rows = out.collect()
-    assert len(rows) == 9
+    assert len(rows) == 10
     count = lambda flag: sum(1 for r in rows if r[flag])
     assert count("is_self_churn") == 2
     assert count("is_dust") == 2
     assert count("is_multi_swap_tx") == 2
     assert count("is_same_block_pool_burst") == 3
     assert count("is_potential_sandwich_leg") == 3
-    assert count("is_clean") == 5
+    assert count("is_clean") == 6
     assert count("is_orderflow_interesting") == 5
-    border = [r for r in rows if r.tx_hash == "0xborder"][0]
+    border = [r for r in rows if r.tx_hash == "0xsmall"][0]
     assert border.is_clean and not border.is_dust
 
 
-def test_golden_scorecard_and_sweep(spark):
-    card = quality.qc_scorecard(golden_eval(spark)).collect()[0]
-    assert card.trades == 9 and card.self_churn == 2 and card.potential_sandwich_leg == 3
-    assert card.total_volume_quote_stable == 1601.75
-    assert card.clean_volume_quote_stable == 1502.0
-    assert card.noisy_volume_quote_stable == 99.75
-    assert card.noise_share_of_volume == 0.0623
+def test_sample_scorecard_and_sweep(spark):
+    card = quality.qc_scorecard(sample_eval(spark)).collect()[0]
+    assert card.trades == 10 and card.self_churn == 2 and card.potential_sandwich_leg == 3
+    assert card.total_volume_quote_stable == 707.5
+    assert card.clean_volume_quote_stable == 657.0
+    assert card.noisy_volume_quote_stable == 50.5
+    assert card.noise_share_of_volume == 0.0714
     assert card.caveats == []
-    sweep = {r.dust_usdc_threshold: r for r in quality.dust_threshold_sweep(golden_eval(spark)).collect()}
-    assert (sweep[0.1].clean_rate, sweep[0.1].dust_rate, sweep[0.1].clean_volume_quote_stable) == (0.6667, 0.1111, 1502.25)
-    assert sweep[0.1].noise_share_of_volume == 0.0621
-    assert (sweep[1.0].clean_rate, sweep[1.0].dust_rate, sweep[1.0].clean_volume_quote_stable) == (0.5556, 0.2222, 1502.0)
-    assert (sweep[10.0].clean_rate, sweep[10.0].dust_rate, sweep[10.0].clean_volume_quote_stable) == (0.4444, 0.3333, 1500.0)
-    assert sweep[5.0].noise_share_of_volume == 0.0635
-
-
-def test_golden_orderflow_summary(spark):
-    s = quality.orderflow_summary(golden_eval(spark)).collect()[0]
-    assert s.trades == 9
-    assert (s.dust_rate, s.self_churn_rate, s.multi_swap_rate) == (0.2222, 0.2222, 0.2222)
-    assert (s.burst_rate, s.sandwich_rate) == (0.3333, 0.3333)
-    assert (s.clean_rate, s.interesting_rate) == (0.5556, 0.5556)
+    sweep = {r.dust_usdc_threshold: r for r in quality.dust_threshold_sweep(sample_eval(spark)).collect()}
+    assert (sweep[0.1].clean_rate, sweep[0.1].dust_rate, sweep[0.1].clean_volume_quote_stable) == (0.7, 0.1, 657.5)
+    assert sweep[0.1].noise_share_of_volume == 0.0707
+    assert (sweep[1.0].clean_rate, sweep[1.0].dust_rate, sweep[1.0].clean_volume_quote_stable) == (0.6, 0.2, 657.0)
+    assert (sweep[10.0].clean_rate, sweep[10.0].dust_rate, sweep[10.0].clean_volume_quote_stable) == (0.5, 0.3, 650.0)
+    assert sweep[5.0].noise_share_of_volume == 0.0714
+
+
+def test_sample_orderflow_summary(spark):
+    s = quality.orderflow_summary(sample_eval(spark)).collect()[0]
+    assert s.trades == 10
+    assert (s.dust_rate, s.self_churn_rate, s.multi_swap_rate) == (0.2, 0.2, 0.2)
+    assert (s.burst_rate, s.sandwich_rate) == (0.3, 0.3)
+    assert (s.clean_rate, s.interesting_rate) == (0.6, 0.5)
     assert (s.total_volume, s.clean_volume, s.interesting_volume, s.sandwich_volume) == (1601.75, 1502.0, 599.5, 500.0)
     assert (s.interesting_share_of_volume, s.clean_share_of_volume) == (0.3743, 0.9377)
 
@@ -101,7 +101,7 @@ def test_dust_edges(spark):
 
 def test_null_blocks_group_for_burst_but_not_sandwich(spark):
     # Made-up eval rows: two pending swaps of different transactions in one pool.
-    df = golden_eval(spark).limit(0).unionByName(golden_eval(spark).where(F.col("tx_hash").startswith("0xsand"))
+    df = sample_eval(spark).limit(0).unionByName(sample_eval(spark).where(F.col("tx_hash").startswith("0xsand"))
                                                  .withColumn("block_number", F.lit(None).cast("bigint")))
     out = labels.annotate_trades(df).collect()
     assert all(r.same_block_pool_swap_count == 3 and r.same_block_pool_tx_count == 3 for r in out)

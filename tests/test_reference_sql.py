@@ -6,26 +6,29 @@ import pytest
 
 from compare import assert_same_rows, duck_frame
 from swapgrid import jobs
-from swapgrid.reference_sql import available, reference_sql
+from swapgrid.reference_sql import available, reads_trades, reference_sql
 
-HELPERS = {"staged_swaps", "block_rows", "staged_blocks", "labelled_swaps", "annotated_eval", "swap_logs_ranged"}
+HELPERS = {"staged_swaps", "block_rows", "staged_blocks", "annotated_eval", "swap_logs_ranged"}
 ORDERED = {"trade_listing", "orderflow_trades", "flagged_trades", "protocol_volume_ranking",
            "protocol_signal_ranking"}
 NAMES = [n for n in available() if n not in HELPERS]
 
 
-@pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql_small(spark, data_root, name):
-    folder = os.path.join(data_root, "sf0.001")
-    assert_same_rows(getattr(jobs, name)(spark, folder), duck_frame(folder, reference_sql(name)),
-                     ordered=name in ORDERED)
-
-
-# The odd tables hold nulls, repeats, replays and mixed-up chain heights; one
-# pending range there spans about 1.3 billion blocks, so its fetch-chunk table
-# is checked at the regular scales only.
-@pytest.mark.parametrize("name", [n for n in NAMES if n != "chunk_counts"])
-def test_matches_reference_sql_odd(spark, data_root, name):
-    folder = os.path.join(data_root, "odd")
-    assert_same_rows(getattr(jobs, name)(spark, folder), duck_frame(folder, reference_sql(name)),
-                     ordered=name in ORDERED)
+@pytest.fixture(scope="module")
+def trades(spark, data_root, tmp_path_factory):
+    """Folders of the labelled trades, which have a test of their own, by data set."""
+    folders = {}
+    for name in ("sf0.001", "odd"):
+        folders[name] = str(tmp_path_factory.mktemp("trades") / name)
+        jobs.canonical_trades(spark, os.path.join(data_root, name)).write.parquet(folders[name])
+    return folders
+
+
+# One pending range of the odd tables spans about 1.3 billion blocks, so the
+# fetch-chunk table is compared at the regular scale only.
+@pytest.mark.parametrize("data,name", [(d, n) for d in ("sf0.001", "odd") for n in NAMES
+                                       if (d, n) != ("odd", "chunk_counts")])
+def test_matches_reference_sql(spark, data_root, trades, data, name):
+    folder = os.path.join(data_root, data)
+    expected = duck_frame(folder, reference_sql(name), trades[data] if reads_trades(name) else None)
+    assert_same_rows(getattr(jobs, name)(spark, folder), expected, ordered=name in ORDERED)

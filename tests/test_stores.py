@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from builders import POOL_A, catalogue, logs, swap_log
-from fixtures import golden_eval
+from fixtures import sample_eval
 from swapgrid import schemas
 from swapgrid.operators import decode, labels
 from swapgrid.plans import publish
@@ -58,7 +58,7 @@ def test_checkpoint_versions(spark):
 
 def test_publish_snapshot_switches_whole(spark):
     root = new_run_dir(spark, "snap")
-    eval_rows = labels.annotate_trades(golden_eval(spark))
+    eval_rows = labels.annotate_trades(sample_eval(spark))
     trades = eval_rows.withColumns({"protocol": F.lit("uniswap_v3"), "log_index": F.col("log_index")})
     counts = {r.table_name: r.row_count for r in publish.publish_snapshot(
         spark, trades, root, clock=datetime(2026, 3, 5, 12)).collect()}
