@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,11 +117,7 @@ def near_lines(lines: DataFrame, docs: DataFrame, firsts: DataFrame, edits: int,
     met = scratch.save(met.where("own and a <> b").select("key"), "met")
     members = scratch.save(every.join(bounded_broadcast(met, BROADCAST_ROWS), "key").distinct(), "members")
     scratch.drop("met")
-    other = members.select("key", F.col("line_id").alias("b"), F.col("parity").alias("parity_b"))
-    pairs = members.where("own").withColumnRenamed("line_id", "a").join(other, "key").where(
-        (F.col("a") != F.col("b")) & (F.bit_count(F.col("parity").bitwiseXOR(F.col("parity_b"))) <= 2 * edits))
-    pairs = scratch.save(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    wanted = members.select("line_id").distinct()
     wanted = firsts.join(bounded_broadcast(wanted, BROADCAST_ROWS), "line_id").groupBy("first.doc_id").agg(
         F.collect_list(F.struct("line_id", "first")).alias("lines")).withColumnRenamed("doc_id", "of")
     wanted = bounded_broadcast(scratch.save(wanted, "wanted"), BROADCAST_ROWS)
@@ -128,11 +125,32 @@ def near_lines(lines: DataFrame, docs: DataFrame, firsts: DataFrame, edits: int,
         F.split("text", "\n").alias("split"), F.explode("lines").alias("l")).select(
         "l.line_id", "l.first", F.get("split", F.col("l.first.line_no")).alias("line")).where("line is not null")
     texts = scratch.save(texts.dropDuplicates(["line_id"]), "texts")
-    sides = [texts.select(*[F.col(c).alias(f"{side}_{c}") for c in texts.columns]) for side in "ab"]
-    compared = pairs.join(sides[0], F.col("a") == F.col("a_line_id")).join(sides[1], F.col("b") == F.col("b_line_id"))
-    later = F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b"))
-    return map_rows(compared.select(later.alias("later"), "a_line", "b_line"),
-                    lambda later, a, b: [(later,)] if within_edits(a, b, edits) else [], "line_id long").distinct()
+    met = members.join(texts, "line_id").repartition("key").sortWithinPartitions("key", "first", "line_id")
+    return met.select("key", "own", "line_id", "parity", "line").mapInArrow(_near_earlier(edits), "line_id long").distinct()
+
+
+def _near_earlier(edits: int):
+    """Lines that are near an earlier one under the same key, from a stream sorted by key and first place.
+
+    Each line comes out once at most, so a family of many variants gives as many
+    rows as it has lines, not as it has pairs.  A task holds the different lines
+    of one key, which all have one segment and nearly one length.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, earlier = None, []
+        for batch in batches:
+            near = []
+            for key, own, line_id, parity, line in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != last:
+                    last, earlier = key, []
+                parity %= 1 << 64
+                if any((parity ^ p).bit_count() <= 2 * edits and (own or o) and i != line_id
+                       and within_edits(text, line, edits) for i, o, p, text in earlier):
+                    near.append(line_id)
+                earlier.append((line_id, own, parity, line))
+            yield pa.RecordBatch.from_arrays([pa.array(near, pa.int64())], ["line_id"])
+
+    return run
 
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
