@@ -464,6 +464,12 @@ def pool_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.pool_hourly_volume(timed)
 
 
+def pool_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    timed = trades.canonical_trades(staged_swaps(spark, data_dir), staged_blocks_for_trades(spark, data_dir),
+                                    with_block_timestamp=True)
+    return marts.pool_price_drift(timed)
+
+
 def builder_orderflow_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.builder_orderflow_rates(trades_table(spark, data_dir))
 

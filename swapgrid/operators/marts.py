@@ -124,6 +124,24 @@ def pool_hourly_volume(trades: DataFrame) -> DataFrame:
     )
 
 
+def pool_price_drift(trades: DataFrame) -> DataFrame:
+    """Per chain, pool and UTC hour: the least and greatest trade price, their difference and ratio.
+
+    A wide spread flags a thin or manipulated pool.  ``clean_spread_ratio`` leaves
+    dust and self-churn out.  The hour is NULL when the block time is unknown, and
+    prices are NULL when no trade has one.
+    """
+    hour = F.date_trunc("hour", F.timestamp_seconds("block_timestamp")).cast("timestamp_ntz")
+    price = F.col("price_token1_per_token0")
+    clean = F.when(_flag("is_clean"), price)
+    return trades.groupBy("chain", "pool_address", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("trades"), F.count(price).alias("priced_trades"),
+        F.min(price).alias("low_price"), F.max(price).alias("high_price"),
+        (F.max(price) - F.min(price)).alias("price_spread"),
+        F.try_divide(F.max(price), F.min(price)).alias("spread_ratio"),
+        F.try_divide(F.max(clean), F.min(clean)).alias("clean_spread_ratio"))
+
+
 def builder_orderflow_rates(trades: DataFrame) -> DataFrame:
     """Per chain and block builder ('unknown' when the block is unknown): trades, order-flow and
     sandwich-leg counts, their rates (r4) and stable volume (0 when none)."""

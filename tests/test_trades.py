@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from swapgrid import jobs
+from swapgrid.operators import marts
 
 OPPOSITE = {"0_to_1": "1_to_0", "1_to_0": "0_to_1"}
 
@@ -52,3 +53,14 @@ def test_labels_of_every_trade(spark, data_root, data):
     wrong = {k: (got.get(k), v) for k, v in expected.items() if got.get(k) != v}
     assert not wrong, list(wrong.items())[:5]
     assert all(t.is_clean == (not t.is_dust and not t.is_self_churn) for t in trades)
+
+
+def test_price_drift_of_a_pool(spark):
+    # Invented: three trades in one hour, one of them not clean, and one without a block time.
+    rows = [(7200, 2.0, True), (7300, 5.0, False), (10799, 3.0, True), (None, None, True)]
+    table = spark.createDataFrame([("eth", "0xp", *r) for r in rows], "chain string, pool_address string, "
+                                  "block_timestamp long, price_token1_per_token0 double, is_clean boolean")
+    timed, unknown = sorted(marts.pool_price_drift(table).collect(), key=lambda r: r.hour is None)
+    assert str(timed.hour) == "1970-01-01 02:00:00"
+    assert tuple(timed)[3:] == (3, 3, 2.0, 5.0, 3.0, 2.5, 1.5)
+    assert tuple(unknown)[2:] == (None, 1, 0, None, None, None, None, None)
