@@ -1,4 +1,4 @@
-WITH s AS ({staged_swaps}), t AS trades
+WITH s AS ({staged_swaps}), t AS (SELECT * FROM trades)
 SELECT table_name, 'protocol' AS column_name, CAST(offending_rows AS BIGINT) AS offending_rows,
        coalesce(offending_values, []) AS offending_values, offending_rows = 0 AS passed
 FROM (

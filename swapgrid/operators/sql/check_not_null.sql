@@ -1,4 +1,4 @@
-WITH s AS ({staged_swaps}), t AS trades, v AS ({volume_by_protocol}), o AS ({orderflow_signals})
+WITH s AS ({staged_swaps}), t AS (SELECT * FROM trades), v AS ({volume_by_protocol}), o AS ({orderflow_signals})
 SELECT table_name, column_name, CAST(null_rows AS BIGINT) AS null_rows, null_rows = 0 AS passed FROM (
   SELECT 'staged_swaps' AS table_name, 'chain' AS column_name, count(*) FILTER (WHERE chain IS NULL) AS null_rows FROM s
   UNION ALL SELECT 'staged_swaps', 'tx_hash', count(*) FILTER (WHERE tx_hash IS NULL) FROM s
