@@ -361,6 +361,11 @@ def read_labelled_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_labelled_trades(spark, f"{_warehouse(spark, data_dir)}/trades")
 
 
+def stored_trades_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard of the stored trades table, from the labels it carries."""
+    return quality.qc_scorecard(read_labelled_trades(spark, data_dir), already_labelled=True)
+
+
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_snapshot(spark, trades_table(spark, data_dir), new_run_dir(spark, "snapshot"))
 
@@ -476,3 +481,7 @@ def builder_orderflow_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trader_churn_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.trader_churn_ranking(trades_table(spark, data_dir, builder=False))
+
+
+def transaction_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.transaction_routes(trades_table(spark, data_dir, builder=False))

@@ -175,3 +175,29 @@ def trader_churn_ranking(trades: DataFrame, top: int = 10) -> DataFrame:
     order = [F.col("self_churn_trades").desc(), F.col("multi_swap_trades").desc(), F.col("trader").asc()]
     ranked = per_trader.withColumn("rank", F.row_number().over(Window.partitionBy("chain").orderBy(*order)))
     return ranked.where(F.col("rank") <= top).withColumn("rank", F.col("rank").cast("int"))
+
+
+def transaction_routes(trades: DataFrame) -> DataFrame:
+    """Token path of every transaction with two or more trades, and what a closed path returned.
+
+    Trades are taken in log order.  A route is linked if each trade sells what the
+    one before it bought; unlinked ones have no path.  A linked route that ends in
+    its first token is a cycle, and ``return_ratio`` is what came back over what
+    went in.  A group is one transaction, which a block bounds.
+    """
+    steps = F.array_sort(F.collect_list(F.struct(
+        "log_index", "token_sold", "token_bought", "amount_sold", "amount_bought",
+        (F.col("direction") == "unknown").alias("unknown"))))
+    routes = trades.where("is_multi_swap_tx").groupBy("chain", "tx_hash").agg(
+        F.count(F.lit(1)).alias("swaps"), F.count_distinct("pool_address").alias("pools"), steps.alias("steps"))
+    first, last = F.get("steps", 0), F.element_at("steps", -1)
+    joints = F.zip_with(F.slice("steps", 1, F.size("steps") - 1), F.slice("steps", 2, F.size("steps")),
+                        lambda a, b: F.coalesce(a["token_bought"] == b["token_sold"], F.lit(False)))
+    known = ~F.exists("steps", lambda s: F.coalesce(s["unknown"], F.lit(False)))
+    routes = routes.withColumn("is_linked", known & F.forall(joints, lambda same: same))
+    cycle = F.col("is_linked") & F.coalesce(first["token_sold"] == last["token_bought"], F.lit(False))
+    return routes.select(
+        "chain", "tx_hash", "swaps", "pools", "is_linked",
+        F.when(F.col("is_linked"), F.concat(F.array(first["token_sold"]), F.col("steps.token_bought"))).alias("path"),
+        cycle.alias("is_cycle"),
+        F.when(cycle, F.try_divide(last["amount_bought"], first["amount_sold"])).alias("return_ratio"))

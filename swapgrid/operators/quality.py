@@ -16,6 +16,7 @@ from swapgrid import params
 from swapgrid.functions.frames import count_if
 from swapgrid.functions.rounding import r4, r6, ratio_or_zero
 from swapgrid.operators import labels
+from swapgrid.schemas import LABEL_COLUMNS
 
 
 def _true(name: str) -> Column:
@@ -73,12 +74,12 @@ def volume_impact(labelled: DataFrame) -> DataFrame:
     return labelled.agg(*volume_impact_aggs()).select(*volume_impact_columns())
 
 
-def _sweep_aggs(thresholds, dust_token: float) -> list[Column]:
+def _sweep_aggs(thresholds, dust_token: float, churn: str = "is_self_churn") -> list[Column]:
     vol = volume_or_zero()
     aggs = []
     for i, threshold in enumerate(thresholds):
         dust = labels.dust_flag(threshold, dust_token)
-        clean = ~dust & ~F.col("is_self_churn")
+        clean = ~dust & ~F.col(churn)
         aggs += [count_if(clean).alias(f"_clean_{i}"), count_if(dust).alias(f"_dust_{i}"),
                  F.coalesce(F.sum(F.when(clean, vol)), F.lit(0.0)).alias(f"_cvol_{i}")]
     return aggs
@@ -108,10 +109,20 @@ def dust_threshold_sweep(trades: DataFrame, thresholds=params.DUST_SWEEP_THRESHO
 def qc_scorecard(trades: DataFrame, thresholds=params.DUST_SWEEP_THRESHOLDS,
                  dust_usdc: float = params.DUST_USDC, dust_token: float = params.DUST_TOKEN,
                  already_labelled: bool = False) -> DataFrame:
-    """Label distribution, volume impact and caveats, all from one aggregate pass."""
-    labelled = trades if already_labelled else labels.annotate_trades(trades, dust_usdc, dust_token)
+    """Label distribution, volume impact and caveats, all from one aggregate pass.
+
+    With ``already_labelled`` the report counts the flags that the trades carry,
+    and relabels them for the threshold sweep only.
+    """
+    if already_labelled:
+        stored = {c: f"_stored_{c}" for c in LABEL_COLUMNS if c in trades.columns}
+        swept = labels.annotate_trades(trades.withColumnsRenamed(stored), dust_token=dust_token)
+        swept = swept.withColumnRenamed("is_self_churn", "_churn").drop(*LABEL_COLUMNS)
+        labelled = swept.withColumnsRenamed({held: c for c, held in stored.items()})
+    else:
+        labelled = labels.annotate_trades(trades, dust_usdc, dust_token).withColumn("_churn", F.col("is_self_churn"))
     one = labelled.agg(*label_distribution_aggs(), *volume_impact_aggs(),
-                       *_sweep_aggs(thresholds, dust_token))
+                       *_sweep_aggs(thresholds, dust_token, "_churn"))
     one = one.withColumn("_sweep", _sweep_rows(thresholds))
     report = one.select(*label_distribution_columns(), *volume_impact_columns(), "_sweep")
     clean_rates = F.transform(F.col("_sweep"), lambda r: r["clean_rate"])
