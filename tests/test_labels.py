@@ -48,8 +48,8 @@ def test_sample_orderflow_summary(spark):
     assert (s.dust_rate, s.self_churn_rate, s.multi_swap_rate) == (0.2, 0.2, 0.2)
     assert (s.burst_rate, s.sandwich_rate) == (0.3, 0.3)
     assert (s.clean_rate, s.interesting_rate) == (0.6, 0.5)
-    assert (s.total_volume, s.clean_volume, s.interesting_volume, s.sandwich_volume) == (1601.75, 1502.0, 599.5, 500.0)
-    assert (s.interesting_share_of_volume, s.clean_share_of_volume) == (0.3743, 0.9377)
+    assert (s.total_volume, s.clean_volume, s.interesting_volume, s.sandwich_volume) == (707.5, 657.0, 300.0, 250.0)
+    assert (s.interesting_share_of_volume, s.clean_share_of_volume) == (0.424, 0.9286)
 
 
 def _staged(spark, rows):
