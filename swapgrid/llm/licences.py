@@ -45,13 +45,17 @@ COMMON = "a and any are by for in is of or the this to use with without 0 1 2 3
 TELLING = ["cc", "cc0", "license", "noncommercial", "permission", "redistribution"]
 #: How many of a file's rarest licence words are looked up.
 LOOKED_UP = 6
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Share of a template's words that must stand in their places.
 MIN_SHARE = 0.6
 
 
 def text_words(text: Column) -> Column:
     """Lower-cased runs of letters, digits and non-ASCII characters, in order; NULL has none."""
-    pieces = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    text = F.coalesce(text, F.lit(""))
+    # lower() would also change letters beyond ASCII, a few of them into ASCII ones.
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
+    pieces = F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     return F.array_remove(pieces, "")
 
 
