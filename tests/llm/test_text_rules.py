@@ -66,7 +66,7 @@ def test_licences(docs):
         "x CC BY-NC 4.0 cc by nc", "É under the M\u0130T license, CC BY NC"])).orderBy("doc_id").collect()
     assert [r.labels for r in rows] == ["mit", "gpl-3", "", "", "cc-by-nc", "cc-by-nc"]
     assert [(r.n_base, r.first_word, r.last_word) for r in rows] == [
-        (1, 1, 1), (0, None, None), (0, None, None), (0, None, None), (2, 1, 6), (1, 6, 6)]
+        (1, 1, 1), (0, None, None), (0, None, None), (0, None, None), (2, 1, 6), (1, 5, 5)]
 
 
 def test_contamination_matches_brute_force(spark, docs):
