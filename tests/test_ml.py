@@ -6,20 +6,20 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import golden_eval
+from fixtures import sample_eval
 from swapgrid import jobs
 from swapgrid.operators import ml
 
 
-def test_feature_frame_golden(spark):
-    frame = {(r.tx_hash, r.log_index): r for r in ml.feature_frame(golden_eval(spark)).collect()}
-    churn = frame[("0xchurn1", 1)]
+def test_feature_frame_of_the_sample(spark):
+    frame = {(r.tx_hash, r.log_index): r for r in ml.feature_frame(sample_eval(spark)).collect()}
+    churn = frame[("0xround", 3)]
     assert (churn.peer_count, churn.has_reverse_peer, churn.is_noisy, churn.is_self_churn) == (2, 1, 1, 1)
-    micro = frame[("0xmicro", 1)]
+    micro = frame[("0xspeck", 5)]
     assert (micro.volume_quote_stable, micro.quote_is_stable, micro.dir_1_to_0, micro.is_dust) == (0.0, 0, 1, 1)
-    clean = frame[("0xclean1", 1)]
-    assert clean.log1p_volume == pytest.approx(math.log1p(1000.0)) and clean.min_amount == 0.4
-    assert set(ml.FEATURES) <= set(ml.feature_frame(golden_eval(spark)).columns)
+    clean = frame[("0xplain", 0)]
+    assert clean.log1p_volume == pytest.approx(math.log1p(400.0)) and clean.min_amount == 0.2
+    assert set(ml.FEATURES) <= set(ml.feature_frame(sample_eval(spark)).columns)
 
 
 def test_split_counts_law(spark, data_root):
@@ -37,7 +37,7 @@ def test_split_counts_law(spark, data_root):
 
 
 def test_single_class_is_an_error(spark):
-    frame = ml.feature_frame(golden_eval(spark)).withColumn("is_noisy", F.lit(1))
+    frame = ml.feature_frame(sample_eval(spark)).withColumn("is_noisy", F.lit(1))
     with pytest.raises(ValueError):
         ml.stratified_split(frame, "is_noisy", 42)
 
