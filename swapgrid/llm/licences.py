@@ -1,8 +1,9 @@
 """Licence notices found through a positional index of rare words.
 
-The templates' words are indexed with their places.  A file is looked up by the
-licence words in it that are rarest in the corpus; each hit proposes where a
-template would start, and there the template is compared word by word.
+A notice counts only with its whole key phrase.  So each template is indexed by the
+one word of its key phrase that is rarest in the corpus, with the word's place;
+each hit in a file proposes where the template would start, and there it is
+compared word by word.  No notice is lost, whatever else stands in the file.
 """
 
 from __future__ import annotations
@@ -39,12 +40,10 @@ TEMPLATES = [
     ("mit", "[permission is hereby granted free of charge] to any person obtaining a copy of this software"),
     ("mpl-2", "subject to the terms of the [mozilla public license v 2 0]"),
 ]
-#: Words too common to look a file up by.
+#: Words too common to look a template up by.
 COMMON = "a and any are by for in is of or the this to use with without 0 1 2 3 4 v version under".split()
 #: Every base phrase and every key phrase has one of these words.
 TELLING = ["cc", "cc0", "license", "noncommercial", "permission", "redistribution"]
-#: How many of a file's rarest licence words are looked up.
-LOOKED_UP = 6
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Share of a template's words that must stand in their places.
 MIN_SHARE = 0.6
@@ -93,8 +92,8 @@ def _templates() -> list[tuple[str, list[str], int, int]]:
 
 
 def vocabulary() -> list[str]:
-    """The template words that files are looked up by."""
-    return sorted({w for _, notice, _, _ in _templates() for w in notice} - set(COMMON))
+    """The words of key phrases that templates can be looked up by."""
+    return sorted({w for _, notice, a, b in _templates() for w in notice[a:b]} - set(COMMON))
 
 
 def word_weights(present: DataFrame) -> dict[str, float]:
@@ -109,19 +108,14 @@ def notices(words: Column, weights: dict[str, float]) -> Column:
     """``array<struct<label, share>>`` of the templates found in an array of words."""
     templates = _templates()
     postings: dict[str, list[Column]] = {}
-    for number, (_, notice, _, _) in enumerate(templates):
-        for place, word in enumerate(notice):
-            if word in weights:
-                postings.setdefault(word, []).append(F.struct(F.lit(number).alias("t"), F.lit(place).alias("p")))
-    rarest = sorted(weights, key=lambda w: (-weights[w], w))
-    index = F.create_map(*[c for w in rarest for c in (F.lit(w), F.array(*postings[w]))])
-    # The vocabulary is in order of rarity, and an intersection keeps the order of its first side.
-    chosen = F.slice(F.array_intersect(_strings(rarest), words), 1, LOOKED_UP)
-    indexed = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("w"), i.alias("i"))),
-                       lambda h: h["w"].isin(rarest))
-    hits = _once(chosen, lambda c: F.filter(indexed, lambda h: F.array_contains(c, h["w"])))
-    starts = F.array_distinct(F.flatten(F.transform(hits, lambda h: F.transform(
-        F.element_at(index, h["w"]), lambda q: F.struct(q["t"].alias("t"), (h["i"] - q["p"]).alias("start"))))))
+    for number, (_, notice, a, b) in enumerate(templates):
+        place = max((p for p in range(a, b) if notice[p] in weights), key=lambda p: weights[notice[p]])
+        postings.setdefault(notice[place], []).append(F.struct(F.lit(number).alias("t"), F.lit(place).alias("p")))
+    index = F.create_map(*[c for w, places in postings.items() for c in (F.lit(w), F.array(*places))])
+    hits = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("w"), i.alias("i"))),
+                    lambda h: h["w"].isin(list(postings)))
+    starts = F.flatten(F.transform(hits, lambda h: F.transform(
+        F.element_at(index, h["w"]), lambda q: F.struct(q["t"].alias("t"), (h["i"] - q["p"]).alias("start")))))
     known = F.array(*[F.struct(F.lit(label).alias("label"), _strings(notice).alias("words"),
                                F.lit(a).alias("a"), F.lit(b).alias("b")) for label, notice, a, b in templates])
 

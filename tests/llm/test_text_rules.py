@@ -69,6 +69,15 @@ def test_licences(docs):
         (1, 1, 1), (0, None, None), (0, None, None), (0, None, None), (2, 1, 6), (1, 5, 5)]
 
 
+def test_every_notice_of_a_file_is_found(docs):
+    """A file with all notices, among texts that make the licence names common words."""
+    notices = [n.replace("[", "").replace("]", "") for _, n in licences.TEMPLATES]
+    names = "gnu affero lesser general mozilla cc creative commons apache universal license"
+    rows = licences.scan_licences(docs([" ; ".join(notices)] + [names] * 30)).orderBy("doc_id").collect()
+    assert rows[0].labels.split(",") == sorted({label for label, _ in licences.TEMPLATES})
+    assert {r.labels for r in rows[1:]} == {""}
+
+
 def test_contamination_matches_brute_force(spark, docs):
     rng = random.Random(2)
     draw = lambda n: [rng.choice("abcdefgh") for _ in range(n)]
