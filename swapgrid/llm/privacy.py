@@ -2,7 +2,7 @@
 
 Addresses and numbers are found by pattern.  Other terms are judged by what they
 disclose: if the corpus shows that a term stands beside one protected value in
-most of the documents that have the term, then whoever reads the term can guess
+most of the different texts that have the term, then whoever reads the term can guess
 the value.  Such terms are generalised, or removed if they are all but certain.
 """
 
@@ -27,9 +27,11 @@ PATTERNS = {
 CONTEXT_CHARS = 60
 #: Different surroundings in which a term must accompany a value.
 MIN_CONTEXTS = 4
-#: Shares of a term's documents that name the value, from which the term is generalised or removed.
+#: Shares of the different texts with a term that name the value, from which the term is generalised or removed.
 GENERALISE_FROM, REMOVE_FROM = 0.5, 0.9
 MIN_TERM_CHARS = 4
+#: A letter, digit or non-ASCII character.
+WORD_CHAR = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -73,26 +75,38 @@ def pattern_spans(text: Column, kind: str) -> Column:
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(term, action)``: terms whose documents mostly name one protected value.
+    """``(term, action)``: terms of which most texts name one protected value beside them.
 
     ``found`` has ``body`` and ``base`` (the protected spans) of the documents with
-    any.  A term and a value count once for each different surrounding, so copies
-    of one document prove nothing; all documents with the term count against it.
+    any.  Copies of a text count as one, both where the term stands beside the value
+    and where it stands at all.  A term must also accompany the value in several
+    different surroundings, so one passage that many texts quote proves nothing.
     """
     span = F.col("span")
-    before = F.substr("body", F.greatest(F.lit(1), span["start"] + 1 - CONTEXT_CHARS),
-                      F.least(F.lit(CONTEXT_CHARS), span["start"]))
-    after = F.substr("body", span["end"] + 1, F.lit(CONTEXT_CHARS))
+    # One character more than the context shows whether its edge cuts a word, which then doesn't count.
+    before = F.substr("body", F.greatest(F.lit(1), span["start"] - CONTEXT_CHARS),
+                      F.least(F.lit(CONTEXT_CHARS + 1), span["start"]))
+    after = F.substr("body", span["end"] + 1, F.lit(CONTEXT_CHARS + 1))
+    before = F.when(F.length(before) > CONTEXT_CHARS, F.regexp_replace(before, rf"\A{WORD_CHAR}+", "")).otherwise(before)
+    after = F.when(F.length(after) > CONTEXT_CHARS, F.regexp_replace(after, rf"{WORD_CHAR}+\z", "")).otherwise(after)
     beside = found.select("body", F.explode("base").alias("span")).select(
-        F.lower(span["value"]).alias("value"), F.array_distinct(F.concat(
-            F.slice(text_words(before), 2, CONTEXT_CHARS), F.slice(F.reverse(text_words(after)), 2, CONTEXT_CHARS))).alias("w"))
-    pairs = beside.select("value", F.xxhash64("w").alias("context"), F.explode("w").alias("term")).where(
+        F.lower(span["value"]).alias("value"), F.xxhash64("body").alias("text"),
+        F.array_distinct(F.concat(text_words(before), text_words(after))).alias("w"))
+    pairs = beside.select("value", "text", F.xxhash64("w").alias("context"), F.explode("w").alias("term")).where(
         (F.length("term") >= MIN_TERM_CHARS) & ~F.col("term").rlike("[0-9]"))
-    pairs = pairs.distinct().groupBy("term", "value").agg(F.count("*").alias("together")).where(
-        F.col("together") >= MIN_CONTEXTS)
-    pairs = scratch.save(pairs.groupBy("term").agg(F.max("together").alias("together")), "pairs")
-    anywhere = docs.select(F.explode(F.array_distinct(text_words(F.col("text")))).alias("term"))
-    totals = anywhere.join(bounded_broadcast(pairs.select("term")), "term").groupBy("term").agg(F.count("*").alias("all"))
+    pairs = scratch.save(pairs, "company")
+    # Texts with the term beside any value are some of all its texts; most common words drop out by them alone.
+    least = pairs.groupBy("term").agg(F.count_distinct("text").alias("least"))
+    pairs = pairs.groupBy("term", "value").agg(
+        F.count_distinct("text").alias("together"), F.count_distinct("context").alias("contexts")).where(
+        F.col("contexts") >= MIN_CONTEXTS)
+    pairs = pairs.groupBy("term").agg(F.max("together").alias("together")).join(least, "term").where(
+        F.col("together") >= GENERALISE_FROM * F.col("least")).drop("least")
+    pairs = scratch.save(pairs, "pairs")
+    scratch.drop("company")
+    anywhere = docs.select(F.xxhash64("text").alias("text"), F.explode(F.array_distinct(text_words(F.col("text")))).alias("term"))
+    totals = anywhere.join(bounded_broadcast(pairs.select("term")), "term").groupBy("term").agg(
+        F.count_distinct("text").alias("all"))
     share = F.col("together") / F.col("all")
     return pairs.join(totals, "term").where(share >= GENERALISE_FROM).select(
         "term", F.when(share >= REMOVE_FROM, "remove").otherwise("generalise").alias("action"))

@@ -56,10 +56,18 @@ def test_personal_data_spans(docs):
 def test_terms_that_disclose_a_value(docs):
     texts = [f"Our Zanzibar {topic} office writes to boss@corp.example today" for topic in ("tea", "oil", "tin", "rye", "jute")]
     rows = {r.doc_id: r for r in privacy.find_personal_data(docs(texts + ["ask Zanzibar today", "office hours"])).collect()}
-    assert [(s.kind, s.start, s.end) for s in rows[5].disclosing] == [("generalise", 4, 12)]
+    assert [(s.kind, s.start, s.end) for s in rows[5].disclosing] == [("generalise", 4, 12), ("generalise", 13, 18)]
     assert {s.value for s in rows[0].disclosing} >= {"zanzibar"}
 
 
+def test_copies_and_edges_of_texts_hide_no_disclosing_term(docs):
+    # The name and the address are made up for the test.
+    far = "x" * 48
+    texts = [f"Kowalski k@corp.example {topic} {far} cutoffword" for topic in ("tea", "oil", "tin", "rye", "jute")]
+    rows = privacy.find_personal_data(docs(texts * 20)).collect()
+    assert {tuple((s.kind, s.value) for s in r.disclosing) for r in rows} == {(("remove", "kowalski"), ("remove", far))}
+
+
 def test_licences(docs):
     rows = licences.scan_licences(docs([
         "Released under the MIT License.", "GNU General Public License, version 3", "general words, a license", None,
