@@ -1,9 +1,10 @@
 """Main text of web pages, without the parts that a site repeats.
 
-A part of a page that stands unchanged on many pages of its host belongs to the
-site's template.  Element subtrees are hashed, the hashes counted for each host,
-and recurring subtrees deleted.  Within an article, paragraphs and headings are
-content even if they recur.
+A part of a page that stands unchanged on a good share of its host's pages belongs
+to the site's template.  Element subtrees are hashed, the hashes counted for each
+host, and recurring subtrees deleted.  Copies of a page count as one page.  Articles
+and all that stands in them are content even if they recur; menus, adverts and the
+like are known there by their tags and names.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from swapgrid.functions.frames import bounded_broadcast
 from swapgrid.llm.text import map_rows
 from swapgrid.session import Scratch
 
-#: Pages of a host on which a subtree must stand to count as template.
+#: Different pages of a host on which a subtree must stand to count as template: so many, and such a share of all.
 MIN_PAGES = 10
+MIN_SHARE = 0.1
 #: Elements that start and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body br center dd details div dl dt fieldset figcaption figure footer form "
@@ -34,8 +36,11 @@ MARKS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer menu modal nav navbar navigation newsletter notice popup promo promoted related share sidebar "
     "social sponsor sponsored subscribe widget".split())
-#: Subtrees that can be template; inside an article, only these.
+#: Elements that close no paragraph or list item outside of them.
 CONTAINERS = frozenset("aside div dl fieldset footer form header nav ol section table ul".split())
+ARTICLES = frozenset(["article", "main"])
+#: Subtrees that can be template.
+PARTS = BLOCKS - ARTICLES - {"body", "html"}
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)", re.S)
@@ -55,11 +60,12 @@ def _is_marked(attributes: str) -> bool:
         for m in _MARKED.finditer(attributes))
 
 
-def read_page(source: str, templates: frozenset[int] = frozenset()) -> tuple[list[str], set[int]]:
-    """Text blocks of the page's main part, and the hashes of its subtrees.
+def read_page(source: str, templates: frozenset[int] = frozenset()) -> tuple[list[str], set[int], int]:
+    """Text blocks of the page's main part, the hashes of its subtrees, and that of the whole page.
 
     Subtrees whose hash is in ``templates`` are left out.  If the page marks its
-    article, the main part is that; otherwise it is the body.
+    article, the main part is that; otherwise it is the body.  Hashes cover text and
+    tags, so pages that differ in addresses or scripts only have the same hash.
     """
     blocks: list[tuple[bool, str]] = []
     tokens: list[str] = []
@@ -67,6 +73,7 @@ def read_page(source: str, templates: frozenset[int] = frozenset()) -> tuple[lis
     stack: list[_Element] = []
     pieces: list[str] = []
     dropping = articles = 0
+    last_article = -1
 
     def flush() -> None:
         if pieces:
@@ -75,13 +82,16 @@ def read_page(source: str, templates: frozenset[int] = frozenset()) -> tuple[lis
                 blocks.append((articles > 0, line))
             pieces.clear()
 
+    def tree_hash(first: int) -> int:
+        return xxhash.xxh64_intdigest("\0".join(tokens[first:]).encode("utf-8", "replace")) >> 1
+
     def close(count: int) -> None:
         nonlocal dropping, articles
         for element in reversed(stack[count:]):
             dropping -= element.drop
-            articles -= element.tag in ("article", "main")
-            if element.tag in CONTAINERS or not articles and element.tag in BLOCKS - {"article", "main", "body", "html"}:
-                mark = xxhash.xxh64_intdigest("\0".join(tokens[element.token:]).encode("utf-8", "replace")) >> 1
+            articles -= element.tag in ARTICLES
+            if element.tag in PARTS and not articles and element.token > last_article:
+                mark = tree_hash(element.token)
                 hashes.add(mark)
                 if mark in templates:
                     flush()
@@ -128,27 +138,38 @@ def read_page(source: str, templates: frozenset[int] = frozenset()) -> tuple[lis
                 drop = False
             stack.append(_Element(tag, drop, len(blocks), len(tokens) - 1))
             dropping += drop
-            articles += tag in ("article", "main")
+            if tag in ARTICLES:
+                articles += 1
+                last_article = len(tokens) - 1
     text(source[at:])
     flush()
     close(0)
     marked = any(inside for inside, _ in blocks)
-    return [line for inside, line in blocks if inside or not marked], hashes
+    return [line for inside, line in blocks if inside or not marked], hashes, tree_hash(0)
+
+
+def _trees(page_id: int | None, host: str, source: str) -> list[tuple]:
+    _, hashes, whole = read_page(source)
+    return [(page_id, host, whole, sorted(hashes))]
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages``: blocks joined by an empty line.
 
     NULL and empty pages have an empty text.  A page without a host in its ``url``
-    has no template.  Rows that share a ``page_id`` count as one page of a host.
+    has no template.  A subtree is template if it stands on ``min_pages`` different
+    pages of the host and on ``min_share`` of all its different pages.
     """
     scratch = Scratch(pages.sparkSession, "pages")
     source = F.coalesce("html", F.lit(""))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
     trees = map_rows(pages.select("page_id", host.alias("host"), source.alias("html")).where("host <> ''"),
-                     lambda i, h, page: [(i, h, sorted(read_page(page)[1]))], "page_id long, host string, trees array<long>")
-    trees = scratch.save(trees.select("page_id", "host", F.explode("trees").alias("tree")).distinct(), "trees")
-    template = trees.groupBy("host", "tree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).drop("n")
+                     _trees, "page_id long, host string, page long, trees array<long>")
+    trees = scratch.save(trees, "trees")
+    sizes = trees.groupBy("host").agg(F.count_distinct("page").alias("pages"))
+    trees = trees.select("page_id", "host", "page", F.explode("trees").alias("tree"))
+    template = trees.groupBy("host", "tree").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= min_pages)
+    template = template.join(sizes, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "tree")
     template = bounded_broadcast(scratch.save(template, "template"))
     in_page = trees.join(template, ["host", "tree"]).groupBy("page_id").agg(F.collect_set("tree").alias("template"))
     in_page = bounded_broadcast(scratch.save(in_page, "in-page").withColumnRenamed("page_id", "of"))

@@ -139,3 +139,20 @@ def test_main_text(spark):
     assert got[0] == "A & B\n\nOne two\n\nThree"
     assert got[1] == got[2] == ""
     assert got[7] == "Text 7"
+
+
+def test_recurring_content_is_no_template(spark):
+    """Copies of an article, equal lists in articles, and a notice on few of a host's pages all stay."""
+    article = "<body><article><h1>Tea</h1><div>How to <i>brew</i></div><ul><li>Pot</ul></article>"
+    bare = "<body><div>Site</div>{}<p>Text {}</p>"
+    rows = [(i, f"https://x.example/{i}", article) for i in range(12)]
+    rows += [(i, f"https://x.example/{i}", article.replace("Tea", f"Tea {i}")) for i in range(12, 30)]
+    rows += [(i, "https://v.example/", f"<body><p>Visit {i}</p><div>{article[6:]}</div>") for i in range(30, 50)]
+    rows += [(i, "https://y.example/", bare.format("<div>Rare</div>" if i < 112 else "", i)) for i in range(100, 300)]
+    rows += [(i, "https://z.example/", bare.format("", 0)) for i in range(300, 320)]
+    got = {r.page_id: r.text for r in pages.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == "Tea\n\nHow to brew\n\nPot" and got[20] == "Tea 20\n\nHow to brew\n\nPot"
+    assert got[30] == got[0]
+    assert got[100] == "Rare\n\nText 100" and got[299] == "Text 299"
+    assert got[300] == "Site\n\nText 0"
