@@ -1,16 +1,21 @@
 """One function per corpus query, ``fn(spark, data_dir) -> DataFrame``.
 
 Each reads whole tables of ``data_dir`` (``documents``, ``pages``, ``labels``,
-``benchmark``), applies one operator and returns a row for each document or page.
+``benchmark``, ``embeddings``), applies one operator and returns a row for each document,
+page, or vector and component.
 """
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapgrid.llm import (
-    decontamination, licences, lines, mixing, pages, privacy, quality, simhash, substrings, toxicity,
+    alignment, decontamination, digests, licences, lines, mixing, pages, privacy, quality, simhash, substrings,
+    toxicity, whitening,
 )
 
 
@@ -81,3 +86,24 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     """What is left of every document without strings of 100 bytes that occur earlier."""
     kept = substrings.remove_repeated_strings(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that stays of each group of documents with equal texts."""
+    return digests.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer cover every document.
+
+    ``tokenizers`` is the folder of their files, by default the one in TOKENIZER_DIR.
+    """
+    folder = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    return alignment.align_tokenizers(
+        _table(spark, data_dir, "documents"), (folder / "byte_bpe_50k.json").read_bytes(),
+        (folder / "piece_bpe_32k.model").read_bytes())
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen strongest whitened components of every embedding vector."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
