@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapgrid import params, schemas
-from swapgrid.operators import (checks, coverage, decode, history, inference, ingest, labels, listings, marts, ml,
-                                quality, staging, trades)
+from swapgrid.functions.hexint import hex_to_long
+from swapgrid.operators import (checks, coverage, decode, history, inference, ingest, labels, latency, listings, marts,
+                                ml, quality, staging, trades, valuation)
 from swapgrid.plans import enrich, publish, transform
 from swapgrid.session import materialize, new_run_dir
-from swapgrid.sources import stores, tables
+from swapgrid.sources import models, stores, tables
 from swapgrid.sources.tables import read_table, table_path, validate_schema
 
 
@@ -232,8 +233,10 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classifier(spark: SparkSession, data_dir: str, label: str, seed: int):
-    model_path = new_run_dir(spark, f"model-{label}")
-    return ml.train_label_classifier(feature_frame(spark, data_dir), label, seed, model_path=model_path)
+    """Train on exported trades and keep the model for scoring."""
+    fitted = ml.train_label_classifier(feature_frame(spark, data_dir), label, seed)
+    models.keep_model(spark, fitted[0], models.model_root(spark, label))
+    return fitted
 
 
 def noise_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,6 +256,12 @@ def rubric_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return noise_classifier(spark, data_dir)
 
 
+def score_trades(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
+    """Noise probability of every stored trade by the model that ``noise_classifier`` kept last."""
+    model = models.load_model(spark, model_folder or models.model_root(spark, "is_noisy"))
+    return ml.score_trades(trades.label_staged_swaps(staged_swaps(spark, data_dir)), model)
+
+
 # ---------------------------------------------------------------- decoding landed logs
 
 def _catalogue(spark: SparkSession, data_dir: str):
@@ -370,11 +379,33 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.publish_snapshot(spark, trades_table(spark, data_dir), new_run_dir(spark, "snapshot"))
 
 
-def trades_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _trades_from_logs(spark: SparkSession, data_dir: str, with_block_timestamp: bool = False) -> DataFrame:
     combined = history.combined_swap_store(read_table(spark, data_dir, "raw_swaps"),
                                            read_table(spark, data_dir, "swap_logs"),
                                            *_catalogue(spark, data_dir))
-    return trades.canonical_trades(staging.stage_swaps(combined), staged_blocks_for_trades(spark, data_dir))
+    return trades.canonical_trades(staging.stage_swaps(combined), staged_blocks_for_trades(spark, data_dir),
+                                   with_block_timestamp=with_block_timestamp)
+
+
+def trades_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _trades_from_logs(spark, data_dir)
+
+
+def landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long swaps take from their block's time to landing, for contended blocks and the rest."""
+    matched = decode.match_swap_logs(read_table(spark, data_dir, "swap_logs"), *_catalogue(spark, data_dir))
+    landed = matched.where("malformed is null").select(
+        "chain", F.col("transactionHash").alias("tx_hash"), hex_to_long(F.col("logIndex")).alias("log_index"),
+        hex_to_long(F.col("blockNumber")).alias("block_number"), "landed_at")
+    return latency.landing_delay(_trades_from_logs(spark, data_dir, with_block_timestamp=True), landed)
+
+
+def value_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stable-coin value for every trade, also in pools without a stable side."""
+    labelled = trades.label_staged_swaps(staged_swaps(spark, data_dir)).select(
+        *_KEY, "block_number", "is_clean", "quote_token", "token0_symbol", "token1_symbol", "token_sold",
+        "token_bought", "amount_sold", "amount_bought", "amount0_abs", "amount1_abs", "volume_quote_stable")
+    return valuation.value_trades(materialize(labelled, "priced-trades"))
 
 
 # ---------------------------------------------------------------- incremental ingest
@@ -409,19 +440,18 @@ def check_pool_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fourteen not-null tests.  Trades are one-to-one with staged swaps and carry their
-    key columns unchanged, so one materialised trades table serves every test."""
-    table = materialize(trades_table(spark, data_dir, builder=False), "trades")
+    """The fourteen not-null tests over staged swaps, trades and the two protocol marts."""
+    table = materialize(trades_table(spark, data_dir), "trades")
     return checks.check_not_null({
-        "staged_swaps": table, "trades": table, "trades_mart": table,
+        "staged_swaps": staged_swaps(spark, data_dir), "trades": table, "trades_mart": table,
         "volume_by_protocol": marts.volume_by_protocol(table), "orderflow_signals": marts.orderflow_signals(table),
     })
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted protocols in staged swaps and trades (one-to-one, protocol unchanged)."""
-    table = materialize(trades_table(spark, data_dir, builder=False), "trades")
-    return checks.check_accepted_values({"staged_swaps": table, "trades": table})
+    """Accepted protocols in staged swaps and trades."""
+    return checks.check_accepted_values({"staged_swaps": staged_swaps(spark, data_dir),
+                                         "trades": trades_table(spark, data_dir)})
 
 
 # ---------------------------------------------------------------- listings and views

@@ -131,7 +131,8 @@ def pool_price_drift(trades: DataFrame) -> DataFrame:
     dust and self-churn out.  The hour is NULL when the block time is unknown, and
     prices are NULL when no trade has one.
     """
-    hour = F.date_trunc("hour", F.timestamp_seconds("block_timestamp")).cast("timestamp_ntz")
+    # Built from whole hours since 1970, so the session's time zone has no part in it.
+    hour = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, cast(block_timestamp div 3600 as int))")
     price = F.col("price_token1_per_token0")
     clean = F.when(_flag("is_clean"), price)
     return trades.groupBy("chain", "pool_address", hour.alias("hour")).agg(

@@ -13,7 +13,8 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swapgrid import params
@@ -53,12 +54,10 @@ def peer_features(trades: DataFrame) -> DataFrame:
     return labels.regenerate_copies(counted, "_copy").select(*IDENTITY, "peer_count", "has_reverse_peer")
 
 
-def feature_frame(trades: DataFrame, dust_usdc: float = params.DUST_USDC) -> DataFrame:
-    """13 features and 5 weak 0/1 labels per trade (strict labels, repeats count)."""
-    df = labels.annotate_trades(trades, dust_usdc=dust_usdc, peers=True)
+def _features() -> list[Column]:
+    """The 13 features of a trade with its volume, peer and neighbour counts."""
     vol = volume_or_zero()
-    return df.select(
-        *IDENTITY,
+    return [
         F.col("amount_sold"), F.col("amount_bought"),
         vol.alias("volume_quote_stable"),
         F.log1p(F.greatest(vol, F.lit(0.0))).alias("log1p_volume"),
@@ -66,8 +65,15 @@ def feature_frame(trades: DataFrame, dust_usdc: float = params.DUST_USDC) -> Dat
         F.coalesce(F.col("quote_is_stable"), F.lit(False)).cast("int").alias("quote_is_stable"),
         F.coalesce(F.col("direction") == params.DIR_0_TO_1, F.lit(False)).cast("int").alias("dir_0_to_1"),
         F.coalesce(F.col("direction") == params.DIR_1_TO_0, F.lit(False)).cast("int").alias("dir_1_to_0"),
-        "peer_count", "has_reverse_peer", "same_tx_swap_count", "same_block_pool_swap_count",
-        "same_block_pool_tx_count",
+        *[F.col(c) for c in FEATURES[8:]],
+    ]
+
+
+def feature_frame(trades: DataFrame, dust_usdc: float = params.DUST_USDC) -> DataFrame:
+    """13 features and 5 weak 0/1 labels per trade (strict labels, repeats count)."""
+    df = labels.annotate_trades(trades, dust_usdc=dust_usdc, peers=True)
+    return df.select(
+        *IDENTITY, *_features(),
         (~F.col("is_clean")).cast("int").alias("is_noisy"),
         F.col("is_orderflow_interesting").cast("int").alias("is_orderflow_interesting"),
         F.col("is_clean").cast("int").alias("is_clean"),
@@ -173,9 +179,28 @@ def rubric_agreement(predictions: DataFrame, label_name: str, n_train: int, labe
         F.when(F.col("f1") < params.LOW_F1, F.lit(f"f1_below_{params.LOW_F1}")).alias("caveat"))
 
 
+def score_trades(trades: DataFrame, model: PipelineModel) -> DataFrame:
+    """How likely each labelled swap is noise by a fitted noise model, beside its rule-based label.
+
+    ``trades`` are labelled swaps with their pool's ``quote_is_stable``; a missing amount
+    or volume counts as 0.  Nothing is fitted, so equal features get equal probabilities.
+    """
+    peers = Window.partitionBy("chain", "tx_hash", "pool_address", "trader")
+    both_ways = [F.max((F.col("direction") == d).cast("int")).over(peers) == 1 for d in params.KNOWN_DIRECTIONS]
+    frame = trades.fillna(0.0, ["amount_sold", "amount_bought"]).withColumns({
+        "peer_count": F.count(F.lit(1)).over(peers),
+        "has_reverse_peer": F.coalesce(both_ways[0] & both_ways[1], F.lit(False)).cast("int"),
+    })
+    frame = frame.select("chain", "tx_hash", "log_index", (~F.col("is_clean")).cast("int").alias("label"), *_features())
+    probability = vector_to_array("probability")[1]
+    scored = model.transform(frame).select("chain", "tx_hash", "log_index", "label", probability.alias("probability"))
+    prediction = (F.col("probability") > 0.5).cast("int")
+    return scored.select("chain", "tx_hash", "log_index", "label", prediction.alias("prediction"), "probability",
+                         (prediction != F.col("label")).alias("disagrees"))
+
+
 def train_label_classifier(frame: DataFrame, label: str, seed: int,
-                           test_share: float = params.TEST_SHARE,
-                           model_path: str | None = None) -> tuple[PipelineModel, DataFrame, DataFrame]:
+                           test_share: float = params.TEST_SHARE) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """Fit standardised, class-balanced L2 logistic regression on the train side.
 
     Returns (model, test predictions with ``label`` and ``prediction``, agreement row).
@@ -207,8 +232,6 @@ def train_label_classifier(frame: DataFrame, label: str, seed: int,
                            maxIter=1000, tol=1e-4),
     ])
     model = pipeline.fit(train)
-    if model_path:
-        model.write().overwrite().save(model_path)
     predictions = model.transform(test).select("label", "prediction")
     agreement = rubric_agreement(predictions, label, n_train)
     return model, predictions, agreement

@@ -7,11 +7,16 @@
 - Checkpoint store: one complete snapshot per run under ``version=<n>``; a
   snapshot counts once its ``_SUCCESS`` marker exists, so a run stopped while
   writing leaves the previous checkpoints in force.
+
+A store that was rewritten as a whole keeps its data in a folder of its own, and a
+pointer under ``_current`` names that folder.  Readers and writers follow the pointer,
+so they meet the old data or all of the new.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +25,6 @@ from pyspark.sql import functions as F
 from swapgrid import schemas
 from swapgrid.functions.frames import conform
 
-# A hot pool or chain is spread over this many writer tasks (one file each per run).
-WRITE_SALT = 16
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -35,29 +37,62 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def switch_readers(spark: SparkSession, root: str, folder: str) -> None:
+    """Make ``folder`` the current content of ``root``, all at once."""
+    version = f"{root}/_current/version={time.time_ns():020d}"
+    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("error").parquet(version)
+
+
+def current_folder(spark: SparkSession, root: str) -> str | None:
+    """The folder that readers of ``root`` were last switched to, or None."""
+    fs, hpath = _fs(spark, root)
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return None
+    version = latest_complete_version(spark, f"{root}/_current")
+    return version and spark.read.parquet(version).first()["folder"]
+
+
 def read_raw_swaps(spark: SparkSession, store: str) -> DataFrame:
     """Every stored swap row (repeats and replays kept) under the declared schema.
 
     Columns missing from older files read as NULL; partition columns come from
     the folder names.
     """
-    df = spark.read.schema(schemas.RAW_SWAP_STORED).parquet(store)
+    df = spark.read.schema(schemas.RAW_SWAP_STORED).parquet(current_folder(spark, store) or store)
     return df.select(*schemas.RAW_SWAP_STORED.fieldNames())
 
 
 def write_swaps(swaps: DataFrame, store: str, ingested_date: date) -> None:
-    """Append decoded swaps under chain / pool / ingested_date partitions.
-
-    Rows are spread by (chain, pool, salt) so a pool holding a large share of
-    a run is written by several tasks instead of one.
-    """
+    """Append decoded swaps under chain / pool / ingested_date partitions."""
     rows = conform(swaps, schemas.RAW_SWAP).withColumns({
         "pool": F.lower(F.col("pool_address")),
         "ingested_date": F.lit(ingested_date).cast("date"),
     })
-    salt = F.pmod(F.xxhash64("tx_hash", "log_index"), F.lit(WRITE_SALT))
-    (rows.repartition("chain", "pool", salt)
-     .write.mode("append").partitionBy(*schemas.SWAP_STORE_PARTITIONS).parquet(store))
+    append_stored_swaps(rows, current_folder(swaps.sparkSession, store) or store)
+
+
+def append_stored_swaps(rows: DataFrame, folder: str) -> None:
+    """Append rows that carry their partition columns.
+
+    Adaptive execution sizes the writer tasks: a pool with much data is written by
+    several, pools with little share one.
+    """
+    (rows.hint("rebalance", *schemas.SWAP_STORE_PARTITIONS)
+     .write.mode("append").partitionBy(*schemas.SWAP_STORE_PARTITIONS).parquet(folder))
+
+
+def replace_swap_store(rows: DataFrame, store: str) -> None:
+    """Replace everything in the store by ``rows``, which may have been read from it.
+
+    Fails, and leaves the store as it is, if somebody appended to it in the meantime.
+    """
+    spark = rows.sparkSession
+    before = set(read_raw_swaps(spark, store).inputFiles())
+    folder = f"{store}/_versions/{uuid.uuid4().hex}"
+    append_stored_swaps(conform(rows, schemas.RAW_SWAP_STORED), folder)
+    if set(read_raw_swaps(spark, store).inputFiles()) != before:
+        raise RuntimeError(f"{store} changed while it was rewritten; it was left as it is")
+    switch_readers(spark, store, folder)
 
 
 def read_raw_blocks(spark: SparkSession, store: str) -> DataFrame:
@@ -68,14 +103,8 @@ def read_raw_blocks(spark: SparkSession, store: str) -> DataFrame:
 
 
 def write_blocks(blocks: DataFrame, store: str) -> None:
-    """Replace the written chains' block rows; other chains' partitions stay as they are.
-
-    Rows are spread by (chain, salt) so a chain holding most blocks is written
-    by several tasks.
-    """
-    rows = conform(blocks, schemas.BLOCK)
-    salt = F.pmod(F.xxhash64("block_number"), F.lit(WRITE_SALT))
-    (rows.repartition("chain", salt).write.mode("overwrite")
+    """Replace the written chains' block rows; other chains' partitions stay as they are."""
+    (conform(blocks, schemas.BLOCK).hint("rebalance", "chain").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("chain").parquet(store))
 
@@ -87,16 +116,17 @@ def write_checkpoints(checkpoints: DataFrame, store: str) -> str:
     return folder
 
 
+def folder_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the subfolders of ``root``; none when it doesn't exist."""
+    if not path_exists(spark, root):
+        return []
+    fs, hpath = _fs(spark, root)
+    return [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+
+
 def latest_complete_version(spark: SparkSession, store: str) -> str | None:
     """The newest `version=<n>` subfolder of `store` that holds a `_SUCCESS` marker."""
-    if not path_exists(spark, store):
-        return None
-    fs, hpath = _fs(spark, store)
-    versions = sorted(
-        (status.getPath().getName() for status in fs.listStatus(hpath)
-         if status.isDirectory() and status.getPath().getName().startswith("version=")),
-        reverse=True)
-    for name in versions:
+    for name in sorted((n for n in folder_names(spark, store) if n.startswith("version=")), reverse=True):
         folder = f"{store}/{name}"
         if path_exists(spark, f"{folder}/_SUCCESS"):
             return folder
