@@ -1,46 +1,12 @@
 """annotate_trades against a row-by-row reading of the rules, on made-up trades with heavy repeats."""
 
 import random
-from collections import Counter, defaultdict
-
+from collections import Counter
 
+from made_trades import labels_by_rule
 from swapgrid import schemas
 from swapgrid.operators import labels
 
-KNOWN = ("0_to_1", "1_to_0")
-
-
-def _brute(rows):
-    """Labels per row, computed one row at a time from the written rules."""
-    by_tx, by_trader, by_block = defaultdict(list), defaultdict(list), defaultdict(list)
-    for i, r in enumerate(rows):
-        by_tx[(r["chain"], r["tx_hash"])].append(i)
-        by_trader[(r["chain"], r["tx_hash"], r["pool_address"], r["trader"])].append(i)
-        by_block[(r["chain"], r["block_number"], r["pool_address"])].append(i)
-    legs = [False] * len(rows)
-    for (chain, block, pool), idx in by_block.items():
-        if block is None:
-            continue
-        idx = sorted(idx, key=lambda i: (rows[i]["log_index"] or 0, rows[i]["tx_hash"]))
-        d = [rows[i]["direction"] for i in idx]
-        for j in range(1, len(idx) - 1):
-            if d[j - 1] in KNOWN and d[j] in KNOWN and d[j - 1] == d[j + 1] and d[j - 1] != d[j]:
-                legs[idx[j - 1]] = legs[idx[j]] = legs[idx[j + 1]] = True
-    out = []
-    for i, r in enumerate(rows):
-        group = [rows[j]["direction"] for j in by_trader[(r["chain"], r["tx_hash"], r["pool_address"], r["trader"])]]
-        churn = len(group) >= 2 and "0_to_1" in group and "1_to_0" in group and r["direction"] in KNOWN
-        block_rows = by_block[(r["chain"], r["block_number"], r["pool_address"])]
-        n_swaps, n_tx = len(block_rows), len({rows[j]["tx_hash"] for j in block_rows})
-        vol = r["volume_quote_stable"]
-        dust = bool(r["quote_is_stable"] and vol is not None and vol == vol and vol < 1.0) or \
-            (r["amount_sold"] < 1e-6 and r["amount_bought"] < 1e-6)
-        multi = len(by_tx[(r["chain"], r["tx_hash"])])
-        burst = n_swaps >= 2 and n_tx >= 2
-        out.append((dust, churn, not dust and not churn, multi, multi >= 2, n_swaps, n_tx, burst, legs[i],
-                    multi >= 2 or burst or legs[i] or churn))
-    return out
-
 
 def _made_up_rows(seed):
     # Made-up exported trades: a few pools and blocks, many repeats, some pending rows.
@@ -73,6 +39,6 @@ def test_annotate_matches_row_by_row_rules(spark):
         return tuple("nan" if isinstance(v, float) and v != v else v for v in values)
 
     expected = Counter(key(tuple(r[c] for c in schemas.EVAL_TRADE.fieldNames()) + flags)
-                       for r, flags in zip(rows, _brute(rows)))
+                       for r, flags in zip(rows, labels_by_rule(rows)))
     actual = Counter(key(tuple(r)) for r in got)
     assert actual == expected

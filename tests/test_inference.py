@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import sample_eval
+from made_trades import made_trades, trades_frame, volume
 from swapgrid.functions.rounding import r4, r6
 from swapgrid.operators import inference, labels
 
@@ -17,18 +17,21 @@ TRADE_COLUMNS = "chain string, tx_hash string, log_index bigint, volume_quote_st
 
 
 def _sample_trades(spark):
-    labelled = labels.annotate_trades(sample_eval(spark))
+    rows = [dict(r, volume_quote_stable=volume(r) or None) for r in made_trades(7)]      # stored trades hold no NaN
+    labelled = labels.annotate_trades(trades_frame(spark, rows))
     return labelled.select("chain", "tx_hash", "log_index", "volume_quote_stable", "is_orderflow_interesting",
                            "is_clean", "is_dust", "fee_recipient")
 
 
 def test_wilson_pinned(spark):
-    rows = {r.test_name: r for r in inference.wilson_rates(_sample_trades(spark)).collect()}
-    clean = rows["wilson_clean_rate"]
-    assert (clean.estimate, clean.n) == (0.6, 10)
-    assert (clean.ci_low, clean.ci_high) == pytest.approx((0.3127, 0.8318), abs=1e-4)
-    dust = rows["wilson_dust_rate"]
-    assert (dust.ci_low, dust.ci_high) == pytest.approx((0.0567, 0.5098), abs=1e-4)
+    trades = _sample_trades(spark)
+    rows = {r.test_name: r for r in inference.wilson_rates(trades).collect()}
+    labelled = trades.collect()
+    for name, flag in (("wilson_clean_rate", "is_clean"), ("wilson_dust_rate", "is_dust")):
+        n, p, z = len(labelled), sum(r[flag] for r in labelled) / len(labelled), 1.96
+        middle, half = p + z * z / (2 * n), z * math.sqrt(p * (1 - p) / n + z * z / (4 * n * n))
+        bounds = (middle - half) / (1 + z * z / n), (middle + half) / (1 + z * z / n)
+        assert (rows[name].ci_low, rows[name].ci_high) == pytest.approx(bounds, abs=1e-6)
     twenty = spark.createDataFrame([(i < 5,) for i in range(20)], "is_clean boolean").withColumns(
         {"is_orderflow_interesting": F.lit(False), "is_dust": F.lit(False)})
     got = [r for r in inference.wilson_rates(twenty).collect() if r.test_name == "wilson_clean_rate"][0]
@@ -41,13 +44,6 @@ def test_wilson_empty_is_zero(spark):
         assert (r.statistic, r.ci_low, r.ci_high, r.n) == (0.0, 0.0, 0.0, 0)
 
 
-def test_mann_whitney_sample(spark):
-    row = inference.mann_whitney_volume(_sample_trades(spark)).collect()[0]
-    # Each of the five interesting volumes beats four of the other five; two of these tie at zero.
-    assert (row.statistic, row.estimate, row.n) == (20.0, 59.5, 10)
-    assert row.p_value == pytest.approx(0.1425, abs=2e-4)
-
-
 def _builders(spark):
     # Invented: volume, whether interesting, and builder.
     rows = [(10.0, True, "x"), (20.0, True, "x"), (5.0, False, "x"),
@@ -129,13 +125,17 @@ def test_exact_u_distribution_by_enumeration(m, n):
 def test_bootstrap_intervals(spark):
     trades = _sample_trades(spark)
     share = inference.bootstrap_noise_share(trades).collect()[0]
-    assert share.statistic == share.estimate == 0.071378
+    value = lambda r: r.volume_quote_stable or 0.0
+    rows = trades.collect()
+    noise = sum(value(r) for r in rows if not r.is_clean) / sum(map(value, rows))
+    assert share.statistic == share.estimate == pytest.approx(noise, abs=1e-6)
     assert share.ci_low <= share.estimate <= share.ci_high
     again = inference.bootstrap_noise_share(trades).collect()[0]
     assert (again.ci_low, again.ci_high) == (share.ci_low, share.ci_high)
     mean = inference.bootstrap_mean_ci(trades).collect()[0]
-    assert mean["values"] == 8
-    assert mean["mean"] == pytest.approx(707.5 / 8)
+    known = [r.volume_quote_stable for r in rows if value(r) > 0]
+    assert mean["values"] == len(known)
+    assert mean["mean"] == pytest.approx(sum(known) / len(known))
     assert mean.ci_low <= mean["mean"] <= mean.ci_high
 
 
@@ -159,7 +159,8 @@ def test_stat_tests_table(spark):
     table = inference.stat_tests(_sample_trades(spark)).collect()
     names = {r.test_name for r in table}
     assert names == {"wilson_clean_rate", "wilson_interesting_rate", "wilson_dust_rate",
-                     "bootstrap_noise_volume_share", "mannwhitney_volume_interesting_vs_other"}
+                     "bootstrap_noise_volume_share", "mannwhitney_volume_interesting_vs_other",
+                     "chi2_interesting_vs_fee_recipient"}
     assert all(r.hypothesis and r.interpretation for r in table)
     empty = spark.createDataFrame([], TRADE_COLUMNS)
     assert inference.stat_tests(empty).count() == 0

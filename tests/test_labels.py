@@ -1,8 +1,9 @@
-"""Label rules on hand-built trades: a worked sample, edge cases and laws."""
+"""Label rules on made-up trades: reports, edge cases and laws."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from fixtures import sample_eval
+from made_trades import LABELS, labels_by_rule, made_trades, trades_frame, volume
 from swapgrid.operators import labels, quality
 
 
@@ -10,46 +11,40 @@ def _flags(df, key="tx_hash"):
     return {(r[key], r["log_index"]): r for r in df.collect()}
 
 
-def test_sample_labels(spark):
-    out = labels.annotate_trades(sample_eval(spark))
-    rows = out.collect()
-    assert len(rows) == 10
-    count = lambda flag: sum(1 for r in rows if r[flag])
-    assert count("is_self_churn") == 2
-    assert count("is_dust") == 2
-    assert count("is_multi_swap_tx") == 2
-    assert count("is_same_block_pool_burst") == 3
-    assert count("is_potential_sandwich_leg") == 3
-    assert count("is_clean") == 6
-    assert count("is_orderflow_interesting") == 5
-    border = [r for r in rows if r.tx_hash == "0xsmall"][0]
-    assert border.is_clean and not border.is_dust
-
-
-def test_sample_scorecard_and_sweep(spark):
-    card = quality.qc_scorecard(sample_eval(spark)).collect()[0]
-    assert card.trades == 10 and card.self_churn == 2 and card.potential_sandwich_leg == 3
-    assert card.total_volume_quote_stable == 707.5
-    assert card.clean_volume_quote_stable == 657.0
-    assert card.noisy_volume_quote_stable == 50.5
-    assert card.noise_share_of_volume == 0.0714
-    assert card.caveats == []
-    sweep = {r.dust_usdc_threshold: r for r in quality.dust_threshold_sweep(sample_eval(spark)).collect()}
-    assert (sweep[0.1].clean_rate, sweep[0.1].dust_rate, sweep[0.1].clean_volume_quote_stable) == (0.7, 0.1, 657.5)
-    assert sweep[0.1].noise_share_of_volume == 0.0707
-    assert (sweep[1.0].clean_rate, sweep[1.0].dust_rate, sweep[1.0].clean_volume_quote_stable) == (0.6, 0.2, 657.0)
-    assert (sweep[10.0].clean_rate, sweep[10.0].dust_rate, sweep[10.0].clean_volume_quote_stable) == (0.5, 0.3, 650.0)
-    assert sweep[5.0].noise_share_of_volume == 0.0714
-
-
-def test_sample_orderflow_summary(spark):
-    s = quality.orderflow_summary(sample_eval(spark)).collect()[0]
-    assert s.trades == 10
-    assert (s.dust_rate, s.self_churn_rate, s.multi_swap_rate) == (0.2, 0.2, 0.2)
-    assert (s.burst_rate, s.sandwich_rate) == (0.3, 0.3)
-    assert (s.clean_rate, s.interesting_rate) == (0.6, 0.5)
-    assert (s.total_volume, s.clean_volume, s.interesting_volume, s.sandwich_volume) == (707.5, 657.0, 300.0, 250.0)
-    assert (s.interesting_share_of_volume, s.clean_share_of_volume) == (0.424, 0.9286)
+@pytest.mark.parametrize("seed", [1, 2])
+def test_reports_add_up_the_rules(spark, seed):
+    """Scorecard, sweep and summary of made-up trades against sums over their labels by rule."""
+    rows = made_trades(seed)
+    found = [dict(zip(LABELS, r)) for r in labels_by_rule(rows)]
+    df, n = trades_frame(spark, rows), len(rows)
+    count = lambda flag: sum(f[flag] for f in found)
+    worth = lambda flag: sum(volume(r) for r, f in zip(rows, found) if f[flag])
+    total = sum(map(volume, rows))
+    assert 0 < count("clean") < n and 0 < count("leg") < n and 0 < count("churn") < n
+
+    card = quality.qc_scorecard(df).collect()[0]
+    assert (card.trades, card.dust, card.self_churn, card.potential_sandwich_leg) == \
+        (n, count("dust"), count("churn"), count("leg"))
+    assert card.total_volume_quote_stable == pytest.approx(total)
+    assert card.clean_volume_quote_stable == pytest.approx(worth("clean"))
+    assert card.noise_share_of_volume == pytest.approx(1 - worth("clean") / total, abs=1e-4)
+
+    summary = quality.orderflow_summary(df).collect()[0]
+    for column, flag in (("dust_rate", "dust"), ("self_churn_rate", "churn"), ("multi_swap_rate", "multi"),
+                         ("burst_rate", "burst"), ("sandwich_rate", "leg"), ("clean_rate", "clean"),
+                         ("interesting_rate", "interesting")):
+        assert summary[column] == pytest.approx(count(flag) / n, abs=1e-4), column
+    assert summary.interesting_volume == pytest.approx(worth("interesting"), abs=1e-3)
+    assert summary.sandwich_volume == pytest.approx(worth("leg"), abs=1e-3)
+
+    for row in quality.dust_threshold_sweep(df).collect():
+        limit = row.dust_usdc_threshold
+        dust = [bool(r["quote_is_stable"] and r["volume_quote_stable"] is not None and r["volume_quote_stable"] < limit)
+                or max(r["amount_sold"], r["amount_bought"]) < 1e-6 for r in rows]
+        clean = [not d and not f["churn"] for d, f in zip(dust, found)]
+        assert row.dust_rate == pytest.approx(sum(dust) / n, abs=1e-4)
+        assert row.clean_rate == pytest.approx(sum(clean) / n, abs=1e-4)
+        assert row.clean_volume_quote_stable == pytest.approx(sum(volume(r) for r, c in zip(rows, clean) if c))
 
 
 def _staged(spark, rows):
@@ -100,9 +95,10 @@ def test_dust_edges(spark):
 
 
 def test_null_blocks_group_for_burst_but_not_sandwich(spark):
-    # Made-up eval rows: two pending swaps of different transactions in one pool.
-    df = sample_eval(spark).limit(0).unionByName(sample_eval(spark).where(F.col("tx_hash").startswith("0xsand"))
-                                                 .withColumn("block_number", F.lit(None).cast("bigint")))
+    # Made-up pending swaps of different transactions in one pool.
+    rows = [dict(r, tx_hash=f"0x{i}", pool_address="0xp", block_number=None, direction=("0_to_1", "1_to_0")[i % 2])
+            for i, r in enumerate(made_trades(3, 3))]
+    df = trades_frame(spark, rows)
     out = labels.annotate_trades(df).collect()
     assert all(r.same_block_pool_swap_count == 3 and r.same_block_pool_tx_count == 3 for r in out)
     assert all(r.is_same_block_pool_burst and not r.is_potential_sandwich_leg for r in out)

@@ -6,20 +6,25 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import sample_eval
+from made_trades import LABELS, labels_by_rule, made_trades, trades_frame, volume
 from swapgrid import jobs
 from swapgrid.operators import ml
 
 
-def test_feature_frame_of_the_sample(spark):
-    frame = {(r.tx_hash, r.log_index): r for r in ml.feature_frame(sample_eval(spark)).collect()}
-    churn = frame[("0xround", 3)]
-    assert (churn.peer_count, churn.has_reverse_peer, churn.is_noisy, churn.is_self_churn) == (2, 1, 1, 1)
-    micro = frame[("0xspeck", 5)]
-    assert (micro.volume_quote_stable, micro.quote_is_stable, micro.dir_1_to_0, micro.is_dust) == (0.0, 0, 1, 1)
-    clean = frame[("0xplain", 0)]
-    assert clean.log1p_volume == pytest.approx(math.log1p(400.0)) and clean.min_amount == 0.2
-    assert set(ml.FEATURES) <= set(ml.feature_frame(sample_eval(spark)).columns)
+def test_features_of_made_up_trades(spark):
+    rows = made_trades(4)
+    found = [dict(zip(LABELS, r)) for r in labels_by_rule(rows)]
+    frame = {r.log_index: r for r in ml.feature_frame(trades_frame(spark, rows)).collect()}
+    assert len(frame) == len(rows)
+    for row, label in zip(rows, found):
+        got = frame[row["log_index"]]
+        peers = [r["direction"] for r in rows if all(r[c] == row[c] for c in ("tx_hash", "pool_address", "trader"))]
+        assert (got.peer_count, got.has_reverse_peer) == (len(peers), int({"0_to_1", "1_to_0"} <= set(peers)))
+        assert got.log1p_volume == pytest.approx(math.log1p(volume(row)))
+        assert got.min_amount == min(row["amount_sold"], row["amount_bought"])
+        assert (got.dir_0_to_1, got.dir_1_to_0) == (row["direction"] == "0_to_1", row["direction"] == "1_to_0")
+        assert (got.is_noisy, got.is_dust, got.is_self_churn) == (not label["clean"], label["dust"], label["churn"])
+        assert (got.same_tx_swap_count, got.same_block_pool_tx_count) == (label["tx_swaps"], label["pool_txs"])
 
 
 def test_split_counts_law(spark, data_root):
@@ -37,7 +42,7 @@ def test_split_counts_law(spark, data_root):
 
 
 def test_single_class_is_an_error(spark):
-    frame = ml.feature_frame(sample_eval(spark)).withColumn("is_noisy", F.lit(1))
+    frame = ml.feature_frame(trades_frame(spark, made_trades(6))).withColumn("is_noisy", F.lit(1))
     with pytest.raises(ValueError):
         ml.stratified_split(frame, "is_noisy", 42)
 

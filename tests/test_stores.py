@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from builders import POOL_A, catalogue, logs, swap_log
-from fixtures import SAMPLE, sample_eval
+from made_trades import made_trades, trades_frame
 from swapgrid import schemas
 from swapgrid.operators import decode, labels
 from swapgrid.plans import publish
@@ -58,14 +58,15 @@ def test_checkpoint_versions(spark):
 
 def test_publish_snapshot_switches_whole(spark):
     root = new_run_dir(spark, "snap")
-    eval_rows = labels.annotate_trades(sample_eval(spark))
+    rows = made_trades(5)
+    eval_rows = labels.annotate_trades(trades_frame(spark, rows))
     trades = eval_rows.withColumns({"protocol": F.lit("uniswap_v3"), "log_index": F.col("log_index")})
     counts = {r.table_name: r.row_count for r in publish.publish_snapshot(
         spark, trades, root, clock=datetime(2026, 3, 5, 12)).collect()}
-    assert counts == {"trades": len(SAMPLE), "volume_by_protocol": 1, "orderflow_signals": 1, "qc_kpis": 12,
-                      "dust_threshold_sweep": 5, "stat_tests": 5, "run_meta": 1}
+    assert counts == {"trades": len(rows), "volume_by_protocol": 1, "orderflow_signals": 1, "qc_kpis": 12,
+                      "dust_threshold_sweep": 5, "stat_tests": 6, "run_meta": 1}
     meta = publish.read_snapshot_table(spark, root, "run_meta").first()
-    assert (meta.generated_at, meta.source_kind, meta.trade_count) == ("2026-03-05T12:00:00Z", "warehouse", len(SAMPLE))
+    assert (meta.generated_at, meta.source_kind, meta.trade_count) == ("2026-03-05T12:00:00Z", "warehouse", len(rows))
 
 
 def test_stream_resumes_without_loss_or_repeats(spark):
