@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from swapgrid import params, schemas
 from swapgrid.functions.hexint import hex_to_long
-from swapgrid.operators import (checks, coverage, decode, history, inference, ingest, labels, latency, listings, marts,
-                                ml, quality, staging, trades, valuation)
+from swapgrid.operators import (checks, coverage, decode, history, inference, ingest, labels, latency, listings,
+                                manipulation, marts, ml, quality, regimes, staging, trades, valuation)
 from swapgrid.plans import enrich, publish, transform
 from swapgrid.session import materialize, new_run_dir
 from swapgrid.sources import models, stores, tables
@@ -400,6 +400,41 @@ def landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.landing_delay(_trades_from_logs(spark, data_dir, with_block_timestamp=True), landed)
 
 
+def restated_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trades that the landed logs change, and how."""
+    return history.restated_trades(canonical_trades(spark, data_dir), trades_from_logs(spark, data_dir))
+
+
+def volume_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regimes of each pool's hourly volume."""
+    return regimes.volume_regimes(_trades_from_logs(spark, data_dir, with_block_timestamp=True))
+
+
+def sandwich_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sandwich attacks with every victim and its loss."""
+    return manipulation.sandwich_losses(trades_table(spark, data_dir, builder=False))
+
+
+def wash_trading_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of wallets that undo each other's trades."""
+    return manipulation.wash_trading_rings(trades_table(spark, data_dir, builder=False))
+
+
+def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade against its pool's price five minutes later."""
+    labelled = trades.attach_fee_recipient(trades.label_staged_swaps(staged_swaps(spark, data_dir)),
+                                           staged_blocks_for_trades(spark, data_dir), with_timestamp=True)
+    return valuation.trade_markouts(materialize(labelled.select(
+        *_KEY, "pool_address", "block_number", "block_timestamp", "direction", "amount_sold", "amount_bought",
+        "quote_token", "volume_quote_stable", "is_clean", "price_token1_per_token0"), "timed-trades"))
+
+
+def uncatalogued_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed swaps of pools that the catalogue lacks."""
+    return coverage.uncatalogued_pools(read_table(spark, data_dir, "swap_logs"),
+                                       read_table(spark, data_dir, "raw_swaps"), *_catalogue(spark, data_dir))
+
+
 def value_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable-coin value for every trade, also in pools without a stable side."""
     labelled = trades.label_staged_swaps(staged_swaps(spark, data_dir)).select(
