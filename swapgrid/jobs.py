@@ -146,15 +146,15 @@ def canonical_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- marts over trades
 
 def volume_by_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.volume_by_protocol(trades_table(spark, data_dir, builder=False))
+    return marts.volume_by_protocol(trades_table(spark, data_dir))
 
 
 def orderflow_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.orderflow_signals(trades_table(spark, data_dir, builder=False))
+    return marts.orderflow_signals(trades_table(spark, data_dir))
 
 
 def noise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.noise_summary(trades_table(spark, data_dir, builder=False))
+    return marts.noise_summary(trades_table(spark, data_dir))
 
 
 def volume_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def volume_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.trade_stats(trades_table(spark, data_dir, builder=False))
+    return marts.trade_stats(trades_table(spark, data_dir))
 
 
 def signal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +178,7 @@ def protocol_signal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qc_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.qc_kpis(trades_table(spark, data_dir, builder=False))
+    return quality.qc_kpis(trades_table(spark, data_dir))
 
 
 def run_meta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,19 +296,19 @@ def decode_v3_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- statistical tests over trades
 
 def wilson_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.wilson_rates(trades_table(spark, data_dir, builder=False))
+    return inference.wilson_rates(trades_table(spark, data_dir))
 
 
 def bootstrap_mean_ci(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.bootstrap_mean_ci(trades_table(spark, data_dir, builder=False))
+    return inference.bootstrap_mean_ci(trades_table(spark, data_dir))
 
 
 def bootstrap_noise_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.bootstrap_noise_share(trades_table(spark, data_dir, builder=False))
+    return inference.bootstrap_noise_share(trades_table(spark, data_dir))
 
 
 def mann_whitney_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.mann_whitney_volume(trades_table(spark, data_dir, builder=False).select(
+    return inference.mann_whitney_volume(trades_table(spark, data_dir).select(
         "volume_quote_stable", "is_orderflow_interesting"))
 
 
@@ -321,7 +321,9 @@ def chi2_builder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stat_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inference.stat_tests(materialize(trades_table(spark, data_dir), "trades"))
+    tested = trades_table(spark, data_dir).select(
+        *_KEY, "volume_quote_stable", "is_orderflow_interesting", "is_clean", "is_dust", "fee_recipient")
+    return inference.stat_tests(materialize(tested, "trades"))
 
 
 # ---------------------------------------------------------------- stores and runs

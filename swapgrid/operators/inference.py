@@ -95,6 +95,10 @@ def _poisson_cdf_thresholds() -> list[float]:
     return out
 
 
+#: Far more than the draws need; rows beyond this number share cells.
+BOOTSTRAP_CELLS = 1 << 16
+
+
 def _poisson_weight(u: Column) -> Column:
     expr = F.lit(_MAX_POISSON)
     for k, cdf in reversed(list(enumerate(_poisson_cdf_thresholds()))):
@@ -106,12 +110,14 @@ def _replicate_sums(rows: DataFrame, values: dict[str, Column], replicates: int,
                     key: list[str]) -> DataFrame:
     """Per replicate r: sum of Poisson(1) weight times each value column.
 
-    Each row expands to replicates / 4 hash groups; each 64-bit hash gives four
-    16-bit uniforms, so a row costs one hash per four replicates.
+    Rows are first summed into cells by hash of their key, and the cells are drawn: a
+    random grouping leaves the spread of a mean or a share as it is, and the work after
+    one pass over the rows no longer grows with their number.  Each cell expands to
+    replicates / 4 hash groups; a 64-bit hash gives four 16-bit uniforms.
     """
     groups = math.ceil(replicates / _POISSON_DRAWS_PER_HASH)
-    base = rows.select(F.xxhash64(*[F.col(c) for c in key]).alias("_row"),
-                       *[v.alias(name) for name, v in values.items()])
+    cell = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(BOOTSTRAP_CELLS))
+    base = rows.groupBy(cell.alias("_row")).agg(*[F.sum(v).alias(name) for name, v in values.items()])
     exploded = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_g"))
     exploded = exploded.withColumn("_h", F.xxhash64(F.col("_row"), F.col("_g"), F.lit(seed)))
     aggs = []
@@ -377,9 +383,9 @@ def chi2_builder(trades: DataFrame, top: int = params.TOP_BUILDERS) -> DataFrame
     gap = F.abs(F.col("trades") - F.col("expected"))
     correction = F.when(F.col("dof") == 1, F.least(F.lit(0.5), gap)).otherwise(0.0)
     one = cells.agg(F.sum((gap - correction) * (gap - correction) / F.col("expected")).alias("stat"),
-                    F.max("dof").alias("dof"), F.max("rows").alias("rows"), F.max("cols").alias("cols"))
-    n = trades.agg(F.count(F.lit(1)).alias("n"))
-    return side_by_side(one, n).where((F.col("rows") >= 2) & (F.col("cols") >= 2)).select(
+                    F.max("dof").alias("dof"), F.max("rows").alias("rows"), F.max("cols").alias("cols"),
+                    F.max("total").alias("n"))
+    return one.where((F.col("rows") >= 2) & (F.col("cols") >= 2)).select(
         F.lit("chi2_interesting_vs_fee_recipient").alias("test_name"),
         r4(F.col("stat")).alias("statistic"),
         r6(chi2_sf(F.col("stat"), F.col("dof"))).alias("p_value"),
