@@ -23,8 +23,12 @@ from swapgrid.llm.text import map_rows, text_bytes
 from swapgrid.session import Scratch
 
 MAX_EDITS = 2
-#: Shorter lines, such as headings and greetings, repeat by nature and stay.
+#: Shorter lines are compared as a whole only: within two edits of each other they can say different things.
 MIN_CHARS = 40
+#: A short line counts if it has so many words or ends like a sentence; headings and list marks stay.
+MIN_WORDS = 4
+MIN_LETTERS = 4
+SENTENCE_ENDS = (".", "!", "?", "…", "。", "！", "？")
 #: Lists of lines or documents up to this size are sent to all tasks.
 BROADCAST_ROWS = 500_000
 
@@ -59,8 +63,17 @@ def segment_keys(line: str, edits: int) -> tuple[list[int], list[int]]:
     return own, probes
 
 
+def is_statement(line: str) -> bool:
+    """Whether a short line says something of its own, so that its repeats are redundant."""
+    line = line.strip()
+    return len(line.split()) >= MIN_WORDS or line.endswith(SENTENCE_ENDS) and sum(map(str.isalpha, line)) >= MIN_LETTERS
+
+
 def line_rows(doc_id: int | None, text: bytes, edits: int, min_chars: int) -> Iterator[tuple]:
-    """A row for each line of ``min_chars`` or more: place, identity, character parities and keys."""
+    """A row for each line that can go: place, identity, character parities and keys.
+
+    Lines under ``min_chars`` have no keys, so only exact repeats of them are found.
+    """
     whole = text.decode("utf-8", "replace")
     codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
     bits = np.where(codes == 10, np.uint64(0), np.uint64(1) << (codes & 63).astype(np.uint64))
@@ -70,6 +83,8 @@ def line_rows(doc_id: int | None, text: bytes, edits: int, min_chars: int) -> It
             parity = np.bitwise_xor.reduce(bits[start:start + len(line)])
             yield (doc_id, n, _signed(xxhash.xxh64_intdigest(line.encode(), 42)), _signed(int(parity)),
                    *segment_keys(line, edits))
+        elif is_statement(line):
+            yield doc_id, n, _signed(xxhash.xxh64_intdigest(line.encode(), 42)), 0, [], []
         start += len(line) + 1
 
 
@@ -158,7 +173,8 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
 
     A line of ``min_chars`` or more characters is dropped if the same line, or one
     at most ``edits`` insertions, deletions or replacements away, first occurs
-    earlier (by ``doc_id``, then place).
+    earlier (by ``doc_id``, then place).  A shorter one is dropped if the same line
+    occurs earlier and it is a sentence or has ``MIN_WORDS`` words.
     """
     scratch = Scratch(docs.sparkSession, "lines")
     lines = scratch.save(map_rows(

@@ -41,6 +41,8 @@ CONTAINERS = frozenset("aside div dl fieldset footer form header nav ol section
 ARTICLES = frozenset(["article", "main"])
 #: Subtrees that can be template.
 PARTS = BLOCKS - ARTICLES - {"body", "html"}
+#: Before a mark these say what a page has, such as has-sidebar, instead of naming a part of it.
+STATES = frozenset("has no with without is js".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)", re.S)
@@ -55,9 +57,12 @@ class _Element:
 
 
 def _is_marked(attributes: str) -> bool:
-    return bool(attributes) and any(
-        not MARKS.isdisjoint(re.split(r"[^a-z0-9]+", "".join(filter(None, m.groups())).lower()))
-        for m in _MARKED.finditer(attributes))
+    """Whether a class, id or role names a part of the page that isn't its text."""
+    if not attributes:
+        return False
+    names = " ".join("".join(filter(None, m.groups())) for m in _MARKED.finditer(attributes)).lower().split()
+    parts = (re.split(r"[^a-z0-9]+", name) for name in names)
+    return any(words[0] not in STATES and not MARKS.isdisjoint(words) for words in parts)
 
 
 def read_page(source: str, templates: frozenset[int] = frozenset()) -> tuple[list[str], set[int], int]:
@@ -119,6 +124,8 @@ def read_page(source: str, templates: frozenset[int] = frozenset()) -> tuple[lis
             if depth is not None:
                 close(depth)
             continue
+        if tag == "svg" and attributes.rstrip().endswith("/"):
+            continue
         if tag in RAW:
             end = re.compile(f"</{tag}[^>]*>", re.I).search(source, at)
             at = end.end() if end else len(source)
@@ -134,8 +141,13 @@ def read_page(source: str, templates: frozenset[int] = frozenset()) -> tuple[lis
         tokens.append(f"<{tag}")
         if tag not in VOID:
             drop = tag in DROPPED or tag == "header" and not articles or _is_marked(attributes)
-            if tag == "body":
+            if tag in ("html", "body"):
                 drop = False
+            if tag in ARTICLES:              # whatever holds the article is no sidebar, whatever its name
+                for outer in stack:
+                    if outer.drop and outer.tag not in DROPPED:
+                        outer.drop = False
+                        dropping -= 1
             stack.append(_Element(tag, drop, len(blocks), len(tokens) - 1))
             dropping += drop
             if tag in ARTICLES:

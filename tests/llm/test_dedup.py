@@ -93,14 +93,17 @@ def test_near_lines_match_all_pairs(docs):
             chars[at:at + rng.randint(0, 1)] = rng.choice(["", "ß", "q"])
         edited.append("".join(chars))
     rng.shuffle(edited)
-    texts = ["\n".join(edited[i:i + 4]) + "\nBye" for i in range(0, 20, 4)] + [None, "", "Bye"]
+    short = "\nBye\n1.\n.\nAll rights reserved.\nSee you at noon\n版权所有。"
+    texts = ["\n".join(edited[i:i + 4]) + short for i in range(0, 20, 4)] + [None, "", "Bye"]
     got = {r.doc_id: r for r in lines.drop_repeated_lines(docs(texts)).collect()}
-    earlier = []
+    earlier, said = [], set()
     for i, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < lines.MIN_CHARS or all(_distance(line, e) > 2 for e in earlier):
+            if line in ("Bye", "1.", ".", "") or (len(line) < lines.MIN_CHARS and line not in said) or \
+                    (len(line) >= lines.MIN_CHARS and all(_distance(line, e) > 2 for e in earlier)):
                 kept.append(line)
+            said.add(line)
             earlier += [line] if len(line) >= lines.MIN_CHARS else []
         assert got[i].text == (None if text is None else "\n".join(kept)), i
 

@@ -156,3 +156,12 @@ def test_recurring_content_is_no_template(spark):
     assert got[30] == got[0]
     assert got[100] == "Rare\n\nText 100" and got[299] == "Text 299"
     assert got[300] == "Site\n\nText 0"
+
+
+def test_names_of_outer_elements_do_not_empty_a_page():
+    article = "<article><p>One</p><div class='share-buttons'>Share</div></article>"
+    for page in (f"<html class='no-cookie'><body class='has-sidebar'>{article}",
+                 f"<body><div id='newsletter' class='with-sidebar'>{article}</div>",
+                 "<body><div class='page has-sidebar'><p>One</p><div class='sidebar'>Links</div></div>",
+                 "<body><svg viewBox='0 0 1 1'/><p>One</p><svg><text>Logo</text></svg>"):
+        assert pages.read_page(page)[0] == ["One"], page
