@@ -29,6 +29,11 @@ MIN_CHARS = 40
 MIN_WORDS = 4
 MIN_LETTERS = 4
 SENTENCE_ENDS = (".", "!", "?", "…", "。", "！", "？")
+#: If more different lines meet under one segment, they are compared by their rare parts instead.
+CROWDED = 256
+#: Length of those parts, and the number of counters that tell how rare they are.
+GRAM = 4
+GRAM_COUNTERS = 1 << 16
 #: Lists of lines or documents up to this size are sent to all tasks.
 BROADCAST_ROWS = 500_000
 
@@ -88,6 +93,18 @@ def line_rows(doc_id: int | None, text: bytes, edits: int, min_chars: int) -> It
         start += len(line) + 1
 
 
+def _same_start(a: str, b: str) -> int:
+    """Length of the longest common beginning, by bisection."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether the edit distance of two strings is at most ``edits``.
 
@@ -96,13 +113,10 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     """
     if abs(len(a) - len(b)) > edits:
         return False
-    start, most = 0, min(len(a), len(b))
-    while start < most and a[start] == b[start]:
-        start += 1
-    end = 0
-    while end < most - start and a[-1 - end] == b[-1 - end]:
-        end += 1
-    a, b = a[start:len(a) - end], b[start:len(b) - end]
+    start = _same_start(a, b)
+    a, b = a[:start - 1:-1] if start else a[::-1], b[:start - 1:-1] if start else b[::-1]
+    end = _same_start(a, b)
+    a, b = a[end:], b[end:]
     places: dict[str, int] = defaultdict(int)
     for i, c in enumerate(a):
         places[c] |= 1 << (i + edits)
@@ -140,16 +154,58 @@ def near_lines(lines: DataFrame, docs: DataFrame, firsts: DataFrame, edits: int,
         F.split("text", "\n").alias("split"), F.explode("lines").alias("l")).select(
         "l.line_id", "l.first", F.get("split", F.col("l.first.line_no")).alias("line")).where("line is not null")
     texts = scratch.save(texts.dropDuplicates(["line_id"]), "texts")
-    met = members.join(texts, "line_id").repartition("key").sortWithinPartitions("key", "first", "line_id")
+    columns = ["key", "own", "line_id", "first", "parity", "line"]
+    crowded = scratch.save(members.groupBy("key").count().where(F.col("count") > CROWDED).select("key"), "crowded")
+    if crowded.isEmpty():
+        met = members.join(texts, "line_id").select(columns)
+    else:
+        crowded = bounded_broadcast(crowded, BROADCAST_ROWS)
+        crowd = members.join(crowded, "key", "left_semi").select("line_id", "parity").distinct().join(texts, "line_id")
+        met = members.join(crowded, "key", "left_anti").join(texts, "line_id").select(columns).union(
+            by_rare_grams(scratch.save(crowd, "crowd"), edits).select(columns))
+    met = met.repartition("key").sortWithinPartitions("key", "first", "line_id")
     return met.select("key", "own", "line_id", "parity", "line").mapInArrow(_near_earlier(edits), "line_id long").distinct()
 
 
+def grams(line: str) -> list[int]:
+    """Hashes of all substrings of ``GRAM`` characters, those of repeats told apart by their number."""
+    seen: dict[str, int] = defaultdict(int)
+    hashes = []
+    for at in range(len(line) - GRAM + 1):
+        gram = line[at:at + GRAM]
+        hashes.append(_signed(xxhash.xxh64_intdigest(gram.encode(), seen[gram])))
+        seen[gram] += 1
+    return hashes
+
+
+def by_rare_grams(lines: DataFrame, edits: int) -> DataFrame:
+    """``lines`` under new keys, such that any two within ``edits`` of each other share one.
+
+    An edit changes at most ``GRAM`` grams.  So if all lines order their grams alike, two
+    near lines have one in common among their first ``GRAM * edits + 1``.  With the rarest
+    first, variants of one form are told apart by what differs in them, wherever it stands.
+    Lines with fewer grams share a further key.
+    """
+    found = map_rows(lines.select("line"), lambda line: [(g % GRAM_COUNTERS,) for g in grams(line)], "counter int")
+    counts = np.zeros(GRAM_COUNTERS, np.int64)
+    for row in found.groupBy("counter").count().collect():     # one row a counter at most
+        counts[row.counter] = row["count"]
+    most = GRAM * edits + 1
+
+    def keyed(line_id: int, first: dict, parity: int, line: str) -> list[tuple]:
+        keys = sorted(grams(line), key=lambda g: (counts[g % GRAM_COUNTERS], g))[:most]
+        return [(key, True, line_id, first, parity, line) for key in keys + [0] * (len(keys) < most)]
+
+    return map_rows(lines.select("line_id", "first", "parity", "line"), keyed,
+                    "key long, own boolean, line_id long, first struct<doc_id:long,line_no:int>, parity long, line string")
+
+
 def _near_earlier(edits: int):
     """Lines that are near an earlier one under the same key, from a stream sorted by key and first place.
 
     Each line comes out once at most, so a family of many variants gives as many
     rows as it has lines, not as it has pairs.  A task holds the different lines
-    of one key, which all have one segment and nearly one length.
+    of one key: at most ``CROWDED`` that share a segment, or those that share a rare part.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, earlier = None, []
@@ -189,7 +245,7 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN
     dropped = lines.select("line_id", "doc_id", "line_no").join(again, "line_id").where(
         F.coalesce("near", F.lit(False)) | (F.struct("doc_id", "line_no") != F.col("first")))
     dropped = scratch.save(dropped.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped")), "dropped")
-    scratch.drop("lines", "members", "texts")
+    scratch.drop("lines", "members", "texts", "crowd")
     return dropped
 
 

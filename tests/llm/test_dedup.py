@@ -108,6 +108,19 @@ def test_near_lines_match_all_pairs(docs):
         assert got[i].text == (None if text is None else "\n".join(kept)), i
 
 
+def test_many_variants_of_one_line(docs, monkeypatch):
+    monkeypatch.setattr(lines, "CROWDED", 20)
+    rng = random.Random(8)
+    # Made up: one form with different numbers; some of the numbers are near each other.
+    numbers = [rng.randrange(10 ** 8, 10 ** 9) for _ in range(500)]
+    numbers += [n + rng.choice([1, 30, 500_000, 7_000_400, 11_111]) for n in numbers[:200]]
+    rng.shuffle(numbers)
+    variants = [f"Parcel {n} has left the warehouse and arrives soon" for n in numbers]
+    got = {r.doc_id for r in lines.repeated_lines(docs(variants)).collect()}
+    wanted = {i for i, line in enumerate(variants) if any(_distance(line[7:16], e[7:16]) <= 2 for e in variants[:i])}
+    assert got == wanted and 50 < len(got) < 400
+
+
 def test_empty_tables(docs):
     empty = docs(["x"]).where("false")
     for operator in (substrings.remove_repeated_strings, simhash.near_duplicates, lines.drop_repeated_lines):
