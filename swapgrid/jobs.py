@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from swapgrid import params, schemas
 from swapgrid.functions.hexint import hex_to_long
-from swapgrid.operators import (checks, coverage, decode, history, inference, ingest, labels, latency, listings,
+from swapgrid.operators import (checks, coverage, decode, history, inference, ingest, labels, latency, listings, loops,
                                 manipulation, marts, ml, quality, regimes, staging, trades, valuation)
 from swapgrid.plans import enrich, publish, transform
 from swapgrid.session import materialize, new_run_dir
@@ -431,6 +431,13 @@ def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
         "quote_token", "volume_quote_stable", "is_clean", "price_token1_per_token0"), "timed-trades"))
 
 
+def price_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each block, the most profitable loop through several pools."""
+    labelled = trades.label_staged_swaps(staged_swaps(spark, data_dir)).select(
+        *_KEY, "block_number", "pool_address", "token0_symbol", "token1_symbol", "price_token1_per_token0", "is_clean")
+    return loops.price_loops(materialize(labelled.where("is_clean"), "clean-prices"))
+
+
 def uncatalogued_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed swaps of pools that the catalogue lacks."""
     return coverage.uncatalogued_pools(read_table(spark, data_dir, "swap_logs"),
