@@ -112,8 +112,9 @@ def _replay(rows: pd.DataFrame) -> pd.DataFrame:
     market, found = Market(), []
     rows = rows.sort_values(["own", "block_number"])
     for (own, block), trades in rows.groupby(["own", "block_number"], sort=False):
-        for pool, token0, token1, price in zip(trades.pool_address, trades.token0_symbol, trades.token1_symbol, trades.price):
-            market.trade(pool, token0, token1, price)
+        offers = trades[["pool_address", "token0_symbol", "token1_symbol", "price"]]
+        for offer in offers.itertuples(index=False, name=None):
+            market.trade(*offer)
         best = market.best_loop() if own else None
         if best:
             found.append((trades.chain.iloc[0], block, *best))
@@ -145,7 +146,8 @@ def price_loops(trades: DataFrame, span: int = RANGE_BLOCKS) -> DataFrame:
     # The ranges with trades are numbered, and each pool's last offer enters all up to its next trade.
     in_order = Window.partitionBy("chain").orderBy("range")
     ranges = last.select("chain", "range").distinct().select(
-        "chain", "range", F.row_number().over(in_order).alias("n"), F.count("*").over(Window.partitionBy("chain")).alias("of"))
+        "chain", "range", F.row_number().over(in_order).alias("n"),
+        F.count("*").over(Window.partitionBy("chain")).alias("of"))
     closing = _latest(last, ["chain", "pool_address", "range"], ["block_number"]).join(ranges, ["chain", "range"])
     until = F.coalesce(F.lead("n").over(Window.partitionBy("chain", "pool_address").orderBy("n")), F.col("of"))
     entering = closing.withColumn("until", until).where("n < until").select(
