@@ -1,43 +1,20 @@
 """Exact 256-bit ABI words as decimal text, with Spark built-in expressions only.
 
-A Swap log's amounts are 256-bit words (64 hex digits).  Spark's ``conv``
-handles 64 bits and ``decimal`` 38 digits, so a word is split into eight
-32-bit limbs and re-based into ten base-10^8 digits with long arithmetic:
-
-    digit_k = sum_j limb_j * D(j, k)   (+ carry from digit k-1)
-
-where ``D(j, k)`` is the k-th base-10^8 digit of 2^(32 j).  Every product is
-below 2^32 * 10^8 and a sum of eight stays below 2^63, so nothing overflows.
-The helpers add and drop temporary columns step by step, so each intermediate
-is computed once and everything stays inside whole-stage code generation.
+A Swap log's amounts are 256-bit words (64 hex digits).  Nearly all are below
+2^120, where two ``conv`` calls and one ``decimal(38, 0)`` product give the value.
+Only a larger word is re-based, limb by limb, into ten base-10^8 digits with long
+arithmetic; that branch is evaluated for such words alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BASE = 10 ** 8
-LIMBS = 8           # 32-bit limbs per 256-bit word
 DIGITS = 10         # base-10^8 digits; 2^256 < 10^80
 
 
-def _base_digits(value: int, count: int) -> list[int]:
-    out = []
-    for _ in range(count):
-        out.append(value % BASE)
-        value //= BASE
-    return out
-
-
-# D(j, k): base-10^8 digits of 2^(32 j), least significant first.
-_POW2_DIGITS = [_base_digits(2 ** (32 * j), DIGITS) for j in range(LIMBS)]
-
-
-def _div(a: Column, b: int) -> Column:
-    return F.call_function("div", a, F.lit(b))
-
-
 def hex_body(col: Column) -> Column:
     """Lower-case hex text without a ``0x``/``0X`` prefix."""
     return F.lower(F.regexp_replace(col, r"^0[xX]", ""))
@@ -70,78 +47,48 @@ def complement_word(word: Column) -> Column:
     return F.translate(word, "0123456789abcdef", "fedcba9876543210")
 
 
-def _layer(df: DataFrame, new: dict[str, str], drop: set[str] = frozenset()) -> DataFrame:
-    """One projection step: add SQL expressions ``new`` and drop the intermediates they consumed.
+def ordinary_value(word: str) -> Column:
+    """The word in column ``word`` as ``decimal(38, 0)``, or NULL from 2^120 on."""
+    high, low = (f"CAST(CAST(conv(substring(`{word}`, {at}, 15), 16, 10) AS BIGINT) AS DECIMAL(19, 0))" for at in (35, 50))
+    return F.expr(f"CASE WHEN startswith(`{word}`, '{'0' * 34}') THEN {high} * {2 ** 60} + {low} END")
 
-    Expressions are SQL text, parsed once on the JVM side: building hundreds of
-    small arithmetic Columns one by one from Python costs a round trip each.
-    """
-    df = df.withColumns({name: F.expr(sql) for name, sql in new.items()})
-    return df.drop(*sorted(drop)) if drop else df
+
+def _digits(word: str, add: str = "0L") -> str:
+    """SQL for the base-10^8 digits of a word plus ``add``, least significant first."""
+    limb = f"CAST(conv(substring({word}, 8 * j + 1, 8), 16, 10) AS BIGINT) + IF(j = 7, {add}, 0L)"
+    value = f"(d * {2 ** 32}L + s.carry)"
+    return (f"aggregate(sequence(0, 7), array_repeat(0L, {DIGITS}), (digits, j) -> aggregate(digits, "
+            f"named_struct('carry', {limb}, 'out', CAST(array() AS ARRAY<BIGINT>)), (s, d) -> "
+            f"named_struct('carry', {value} div {BASE}L, 'out', concat(s.out, array({value} % {BASE}L))), s -> s.out))")
+
+
+def _joined(digits: str) -> str:
+    """SQL for the decimal text of base-10^8 digits, without leading zeros ('0' for zero)."""
+    padded = f"transform(reverse({digits}), d -> lpad(CAST(d AS STRING), 8, '0'))"
+    return f"regexp_replace(array_join({padded}, ''), '^0+(?=.)', '')"
 
 
-def with_word_digits(df: DataFrame, words: dict[str, tuple[str, str | None]]) -> DataFrame:
-    """Add ``{prefix}0..{prefix}9``: base-10^8 digits (least significant first) of each word.
+def word_text(word: str, add_one: str | None = None) -> Column:
+    """Decimal text of the word in column ``word``, plus one where column ``add_one`` is true.
 
-    ``words`` maps a prefix to (name of a 64-digit hex word column, name of an
-    add-one 0/1 column or None).  The add-one flag, together with
-    :func:`complement_word`, gives the magnitude of a negative word.  All words
-    advance together, one projection per carry step.
+    Adding one to :func:`complement_word` gives the magnitude of a negative word.
     """
-    limbs = {f"{p}_l{j}": f"CAST(conv(substring(`{word}`, {64 - 8 * (j + 1) + 1}, 8), 16, 10) AS BIGINT)"
-             for p, (word, _) in words.items() for j in range(LIMBS)}
-    df = _layer(df, limbs)
-    sums = {}
-    for p, (_, add_one) in words.items():
-        for k in range(DIGITS):
-            terms = [f"`{p}_l{j}` * {_POW2_DIGITS[j][k]}L" for j in range(LIMBS) if _POW2_DIGITS[j][k]]
-            if k == 0 and add_one is not None:
-                terms.append(f"CAST(`{add_one}` AS BIGINT)")
-            sums[f"{p}_s{k}"] = " + ".join(terms) if terms else "0L"
-    df = _layer(df, sums, drop=set(limbs))
-    for k in range(DIGITS):
-        step, used = {}, set()
-        for p in words:
-            running = f"(`{p}_s{k}` + `{p}_c{k - 1}`)" if k else f"`{p}_s{k}`"
-            step[f"{p}{k}"] = f"{running} % {BASE}L"
-            if k < DIGITS - 1:
-                step[f"{p}_c{k}"] = f"{running} div {BASE}L"
-            used |= {f"{p}_s{k}", f"{p}_c{k - 1}"}
-        df = _layer(df, step, drop=used)
-    return df
-
-
-def digits_text(prefix: str) -> Column:
-    """Decimal text of the digits ``{prefix}0..9`` with no leading zeros ('0' for zero)."""
-    padded = ", ".join(f"lpad(CAST(`{prefix}{k}` AS STRING), 8, '0')" for k in reversed(range(DIGITS)))
-    return F.expr(f"regexp_replace(concat({padded}), '^0+(?=.)', '')")
-
-
-def digit_columns(prefix: str) -> list[str]:
-    return [f"{prefix}{k}" for k in range(DIGITS)]
-
-
-def with_digit_difference(df: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
-    """Add ``{out}0..9`` = digits of |a - b| and ``{out}_sign`` in {-1, 0, 1} for each out -> (a, b)."""
-    first = {}
-    for out, (a, b) in pairs.items():
-        diff = [f"(`{a}{k}` - `{b}{k}`)" for k in range(DIGITS)]
-        for k in range(DIGITS):
-            first[f"{out}_d{k}"] = diff[k]
-        branches = " ".join(f"WHEN {diff[k]} <> 0 THEN CAST(signum({diff[k]}) AS INT)"
-                            for k in reversed(range(DIGITS)))
-        first[f"{out}_sign"] = f"CASE {branches} ELSE 0 END"
-    df = _layer(df, first)
-    for k in range(DIGITS):
-        step, used = {}, set()
-        for out in pairs:
-            value = f"(`{out}_d{k}` * `{out}_sign`" + (f" - `{out}_b{k - 1}`)" if k else ")")
-            step[f"{out}{k}"] = f"CASE WHEN {value} < 0 THEN {value} + {BASE}L ELSE {value} END"
-            if k < DIGITS - 1:
-                step[f"{out}_b{k}"] = f"CASE WHEN {value} < 0 THEN 1L ELSE 0L END"
-            used |= {f"{out}_d{k}", f"{out}_b{k - 1}"}
-        df = _layer(df, step, drop=used)
-    return df
+    add = f"CAST(`{add_one}` AS BIGINT)" if add_one else "0L"
+    value = ordinary_value(word) + F.expr(add)
+    wide = F.expr(_joined(_digits(f"`{word}`", add)))
+    return F.coalesce(value.cast("string"), F.when(F.col(word).isNotNull(), wide))
+
+
+def difference_text(a: str, b: str) -> Column:
+    """Decimal text of a - b for two columns of lower-case unsigned words."""
+    larger, smaller = _digits(f"greatest(`{a}`, `{b}`)"), _digits(f"least(`{a}`, `{b}`)")
+    borrowed = (f"aggregate(zip_with({larger}, {smaller}, (x, y) -> x - y), "
+                "named_struct('borrow', 0L, 'out', CAST(array() AS ARRAY<BIGINT>)), (s, d) -> "
+                f"named_struct('borrow', IF(d < s.borrow, 1L, 0L), 'out', concat(s.out, array(pmod(d - s.borrow, {BASE}L)))), "
+                "s -> s.out)")
+    wide = F.concat(F.when(F.col(a) < F.col(b), F.lit("-")).otherwise(F.lit("")), F.expr(_joined(borrowed)))
+    return F.coalesce((ordinary_value(a) - ordinary_value(b)).cast("string"),
+                      F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), wide))
 
 
 def negate_text(text: Column) -> Column:

@@ -140,18 +140,14 @@ def decode_matched(matched: DataFrame) -> DataFrame:
     df = df.withColumns({
         f"_m{i}": F.when(F.col(f"_n{i}"), hexint.complement_word(F.col(f"_w{i}"))).otherwise(F.col(f"_w{i}"))
         for i in (0, 1)})
-    df = hexint.with_word_digits(df, {"_a": ("_m0", "_n0"), "_b": ("_m1", "_n1"), "_c": ("_w2", None),
-                                      "_d": ("_w3", None)})
-    df = hexint.with_digit_difference(df, {"_e": ("_c", "_a"), "_f": ("_d", "_b")})   # out0 - in0, out1 - in1
     df = df.withColumns({
-        "_ta": hexint.digits_text("_a"), "_tb": hexint.digits_text("_b"),
-        "_tc": hexint.digits_text("_c"), "_td": hexint.digits_text("_d"),
-        "_te": _signed(hexint.digits_text("_e"), F.col("_e_sign") < 0),
-        "_tf": _signed(hexint.digits_text("_f"), F.col("_f_sign") < 0),
+        "_ta": hexint.word_text("_m0", "_n0"), "_tb": hexint.word_text("_m1", "_n1"),
+        "_tc": hexint.word_text("_w2"), "_td": hexint.word_text("_w3"),
     })
     z0, z1, z2, z3 = (F.col(f"_z{i}") for i in range(4))
     n0, n1 = F.col("_n0"), F.col("_n1")
-    ta, tb, tc, td, te, tf = (F.col(f"_t{x}") for x in "abcdef")
+    ta, tb, tc, td = (F.col(f"_t{x}") for x in "abcd")
+    net0, net1 = hexint.difference_text("_w2", "_w0"), hexint.difference_text("_w3", "_w1")   # out - in
     dir_v2 = (F.when(~z0 & ~z3, F.lit(params.DIR_0_TO_1))
               .when(~z1 & ~z2, F.lit(params.DIR_1_TO_0)).otherwise(F.lit(params.DIR_UNKNOWN)))
     dir_v3 = (F.when(~n0 & ~z0 & n1, F.lit(params.DIR_0_TO_1))
@@ -161,8 +157,8 @@ def decode_matched(matched: DataFrame) -> DataFrame:
     a_to_b, b_to_a = d == params.DIR_0_TO_1, d == params.DIR_1_TO_0
     sold_v2 = F.when(a_to_b, ta).when(b_to_a, tb).when(~z0, ta).otherwise(tb)
     bought_v2 = F.when(a_to_b, td).when(b_to_a, tc).when(~z2, tc).otherwise(td)
-    amount0_v2 = F.when(a_to_b, hexint.negate_text(ta)).when(b_to_a, tc).otherwise(te)
-    amount1_v2 = F.when(a_to_b, td).when(b_to_a, hexint.negate_text(tb)).otherwise(tf)
+    amount0_v2 = F.when(a_to_b, hexint.negate_text(ta)).when(b_to_a, tc).otherwise(net0)
+    amount1_v2 = F.when(a_to_b, td).when(b_to_a, hexint.negate_text(tb)).otherwise(net1)
     sold_v3 = F.when(b_to_a, tb).otherwise(ta)
     bought_v3 = F.when(b_to_a, ta).otherwise(tb)
     df = df.withColumns({
