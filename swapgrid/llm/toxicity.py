@@ -4,6 +4,10 @@ Beside a weight for each term, the machine learns a short factor for it; the
 product of two factors weighs the pair.  So a term can count for more in company
 than alone.  Terms are words and the beginnings of words, which catches inflected
 and compounded forms.
+
+Two kinds of terms take part, however many there are: those that tell the classes
+apart by themselves, and words that do so only in company, such as two harmless words
+that are an insult side by side.
 """
 
 from __future__ import annotations
@@ -22,9 +26,12 @@ from swapgrid.session import Scratch
 HASH_BITS = 22
 #: Lengths in bytes of the word beginnings that count as terms.
 STEMS = (4, 5, 6, 8)
-#: The terms that tell the classes apart best; the others have no part in a score.
-MAX_TERMS = 2048
+#: Two-proportion z-scores from which a term, or a pair of neighbouring words, tells the classes apart.
+#: There are far more pairs than terms, so more of them would pass a lower score by chance.
+CLEAR_TERM, CLEAR_PAIR = 2.0, 7.0
 MIN_DOCS = 5
+#: Words up to this far apart are neighbours.
+NEAR = 4
 #: Labelled documents used for training: the first so many by hash of their id.
 MAX_TRAINING_DOCS = 50_000
 FACTORS = 4
@@ -43,32 +50,53 @@ def hashed_terms(text: bytes) -> list[int]:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_DOCS) -> DataFrame:
-    """``(label, terms)`` of at most about ``most`` labelled documents.
+    """``(label, terms, sequence)`` of at most about ``most`` labelled documents.
 
     The sample is bounded, so its ids can be sent to all tasks and the texts need
-    no shuffle.
+    no shuffle.  ``sequence`` has the hash value of each word, in order.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("double").alias("label")).dropna().dropDuplicates(["doc_id"])
     share = min(1.0, most / max(1, labels.count()))
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     found = text_bytes(docs.join(F.broadcast(sample), "doc_id"), "label", "text")
-    return map_rows(found, lambda label, body: [(label, hashed_terms(body))], "label double, terms array<int>")
+    return map_rows(found, lambda label, body: [(label, hashed_terms(body), [term_hashes(w)[0] for w in terms(body)])],
+                    "label double, terms array<int>, sequence array<int>")
 
 
-def telling_terms(rows: DataFrame, most: int = MAX_TERMS) -> list[int]:
-    """The terms whose share of documents differs most between the classes.
+def neighbours(sequence: list[int], without: np.ndarray) -> list[int]:
+    """The distinct pairs of different words near each other, as ``smaller << HASH_BITS | larger``."""
+    words = np.array(sequence, dtype=np.int64)
+    usable = ~np.isin(words, without)
+    found = []
+    for gap in range(1, NEAR + 1):
+        a, b = words[:-gap], words[gap:]
+        use = usable[:-gap] & usable[gap:] & (a != b)
+        found.append((np.minimum(a, b)[use] << HASH_BITS) | np.maximum(a, b)[use])
+    return np.unique(np.concatenate(found)).tolist()
 
-    Ranked by the two-proportion z-score; terms in few documents don't count.
-    """
+
+def _clear(rows: DataFrame, column: str, toxic: int, clean: int, least: float) -> dict[int, float]:
+    """Z-scores of the values of the array ``column`` whose shares of toxic and clean documents differ by ``least`` or more."""
+    counts = rows.select("label", F.explode(column).alias("value")).groupBy("value").agg(
+        F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c")).where(F.col("t") + F.col("c") >= MIN_DOCS)
+    shared = (F.col("t") + F.col("c") + 1) / (toxic + clean + 2)
+    z = F.abs(F.col("t") / toxic - F.col("c") / clean) / F.sqrt(shared * (1 - shared) * (1 / toxic + 1 / clean))
+    return {r.value: r.z for r in counts.select("value", z.alias("z")).where(F.col("z") >= least).collect()}
+
+
+def telling_terms(rows: DataFrame) -> list[int]:
+    """Terms that tell the classes apart, and words that do so only beside another one."""
     sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1.0, 0), sizes.get(0.0, 0)
     if not toxic or not clean:
         return []
-    counts = rows.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c")).where(F.col("t") + F.col("c") >= MIN_DOCS)
-    shared = (F.col("t") + F.col("c") + 1) / (toxic + clean + 2)
-    z = F.abs(F.col("t") / toxic - F.col("c") / clean) / F.sqrt(shared * (1 - shared) * (1 / toxic + 1 / clean))
-    return [r.term for r in counts.orderBy(z.desc(), "term").limit(most).collect()]
+    alone = _clear(rows, "terms", toxic, clean, CLEAR_TERM)
+    # A word as clear as a pair must be makes its pairs clear, whatever stands beside it.
+    without = np.array([term for term, z in alone.items() if z >= CLEAR_PAIR], dtype=np.int64)
+    pairs = map_rows(rows.select("label", "sequence"), lambda label, words: [(label, neighbours(words, without))],
+                     "label double, pairs array<long>")
+    together = _clear(pairs, "pairs", toxic, clean, CLEAR_PAIR)
+    return sorted({*alone, *(p >> HASH_BITS for p in together), *(p & ((1 << HASH_BITS) - 1) for p in together)})
 
 
 class Machine:

@@ -44,6 +44,23 @@ def test_toxicity_on_unseen_documents(spark, docs):
     assert {r.predicted for r in without.collect()} == {0}
 
 
+def test_toxicity_of_words_that_are_harmless_alone(spark, docs):
+    # Made-up words: each is as frequent in toxic as in clean texts; only their company differs.
+    rng = random.Random(4)
+    plain = [f"word{i}" for i in range(200)]
+    texts, toxic = [], []
+    for i in range(1200):
+        first, second = rng.random() < 0.5, rng.random() < 0.5
+        words = rng.choices(plain, k=40)
+        words[20:20] = ["zebra"] * first + ["quartz"] * second
+        texts.append(" ".join(words))
+        toxic.append(int(first == second))
+    table = docs(texts)
+    labels = spark.createDataFrame(list(enumerate(toxic))[:900], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.score(table, toxicity.fit(table, labels)).collect()}
+    assert sum(got[i] == toxic[i] for i in range(900, 1200)) >= 270
+
+
 def test_personal_data_spans(docs):
     text = "é me.x@mail.example.org 10.0.0.300 10.0.0.7, card 4111 1111 1111 1111, call +1 (212) 555-0100."
     rows = privacy.find_personal_data(docs([text, None, ""])).orderBy("doc_id").collect()
