@@ -116,6 +116,16 @@ def test_a_store_that_grows_during_its_rewrite_stays(spark, sf_small, monkeypatc
     assert stores.read_raw_swaps(spark, store).count() == n + 1
 
 
+def test_a_rewrite_lists_no_file_names(spark, sf_small, monkeypatch):
+    store = _seeded_store(spark, sf_small)
+    rows = stores.read_raw_swaps(spark, store)
+    read = []
+    monkeypatch.setattr(stores, "read_raw_swaps", lambda *at: read.append(at))
+    stores.replace_swap_store(rows, store)
+    monkeypatch.undo()
+    assert not read and stores.read_raw_swaps(spark, store).count() == rows.count()
+
+
 def test_reconciliation_finds_and_appends_missed_swaps(spark):
     pools, chains = catalogue(spark)
     at = datetime(2026, 3, 5)

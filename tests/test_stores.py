@@ -88,3 +88,20 @@ def test_stream_resumes_without_loss_or_repeats(spark):
     assert sorted(tuple(r) for r in got.select(*columns).collect()) == sorted(tuple(r) for r in want.collect())
     assert got.where(F.col("pool") != F.col("pool_address")).count() == 0
     assert [r.transactionHash for r in spark.read.parquet(quarantine).collect()] == ["0xshort"]
+
+
+def test_a_store_of_many_days_is_listed_in_few_tasks(spark):
+    store = new_run_dir(spark, "swaps")
+    pools, chains = catalogue(spark)
+    at = datetime(2026, 3, 5)
+    swap = decode.decode_swaps(spark.createDataFrame([swap_log(POOL_A, 20, 1, "0xt", at)], schemas.SWAP_LOG), pools, chains)
+    days = spark.range(60).select(F.date_add(F.lit(at.date()), F.col("id").cast("int")).alias("ingested_date"))
+    stores.append_stored_swaps(swap.withColumn("pool", F.col("pool_address")).crossJoin(days), store)
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    stored = stores.read_raw_swaps(spark, store)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= context.defaultParallelism
+    assert stored.select("ingested_date").distinct().count() == 60
