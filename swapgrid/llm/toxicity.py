@@ -63,25 +63,41 @@ def training_rows(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_D
                     "label double, terms array<int>, sequence array<int>")
 
 
-def neighbours(sequence: list[int], without: np.ndarray) -> list[int]:
-    """The distinct pairs of different words near each other, as ``smaller << HASH_BITS | larger``."""
+def neighbours(sequence: list[int], often: np.ndarray) -> list[int]:
+    """The distinct pairs of different words near each other, as ``smaller << HASH_BITS | larger``.
+
+    ``often`` says for each hash value in which classes the word is frequent enough, as bits;
+    two words make a pair only if they share a class.
+    """
     words = np.array(sequence, dtype=np.int64)
-    usable = ~np.isin(words, without)
+    classes = often[words]
     found = []
     for gap in range(1, NEAR + 1):
         a, b = words[:-gap], words[gap:]
-        use = usable[:-gap] & usable[gap:] & (a != b)
+        use = ((classes[:-gap] & classes[gap:]) != 0) & (a != b)
         found.append((np.minimum(a, b)[use] << HASH_BITS) | np.maximum(a, b)[use])
     return np.unique(np.concatenate(found)).tolist()
 
 
-def _clear(rows: DataFrame, column: str, toxic: int, clean: int, least: float) -> dict[int, float]:
-    """Z-scores of the values of the array ``column`` whose shares of toxic and clean documents differ by ``least`` or more."""
+def least_documents(own: int, other: int, least: float) -> int:
+    """In how many of a class's ``own`` documents a value must occur to reach the z-score ``least``.
+
+    Occurring in the other class as well only lowers the score, so with fewer documents
+    in both classes no value reaches it.
+    """
+    n = np.arange(1, own + 1)
+    shared = (n + 1) / (own + other + 2)
+    enough = n[n / own / np.sqrt(shared * (1 - shared) * (1 / own + 1 / other)) >= least - 1e-9]
+    return int(enough[0]) if len(enough) else own + 1
+
+
+def _counts(rows: DataFrame, column: str, toxic: int, clean: int) -> DataFrame:
+    """Toxic (t) and clean (c) documents of each value of the array ``column``, and the z-score of their shares."""
     counts = rows.select("label", F.explode(column).alias("value")).groupBy("value").agg(
         F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c")).where(F.col("t") + F.col("c") >= MIN_DOCS)
     shared = (F.col("t") + F.col("c") + 1) / (toxic + clean + 2)
     z = F.abs(F.col("t") / toxic - F.col("c") / clean) / F.sqrt(shared * (1 - shared) * (1 / toxic + 1 / clean))
-    return {r.value: r.z for r in counts.select("value", z.alias("z")).where(F.col("z") >= least).collect()}
+    return counts.select("value", "t", "c", z.alias("z"))
 
 
 def telling_terms(rows: DataFrame) -> list[int]:
@@ -90,12 +106,19 @@ def telling_terms(rows: DataFrame) -> list[int]:
     toxic, clean = sizes.get(1.0, 0), sizes.get(0.0, 0)
     if not toxic or not clean:
         return []
-    alone = _clear(rows, "terms", toxic, clean, CLEAR_TERM)
-    # A word as clear as a pair must be makes its pairs clear, whatever stands beside it.
-    without = np.array([term for term, z in alone.items() if z >= CLEAR_PAIR], dtype=np.int64)
-    pairs = map_rows(rows.select("label", "sequence"), lambda label, words: [(label, neighbours(words, without))],
+    # A pair occurs in no more documents than its rarer word, so most pairs needn't be counted.
+    in_toxic, in_clean = (least_documents(*s, CLEAR_PAIR) for s in ((toxic, clean), (clean, toxic)))
+    alone, often = [], np.zeros(1 << HASH_BITS, dtype=np.uint8)
+    for r in _counts(rows, "terms", toxic, clean).where(
+            (F.col("z") >= CLEAR_TERM) | (F.col("t") >= in_toxic) | (F.col("c") >= in_clean)).collect():
+        if r.z >= CLEAR_TERM:
+            alone.append(r.value)
+        # A word as clear as a pair must be makes its pairs clear, whatever stands beside it.
+        if r.z < CLEAR_PAIR:
+            often[r.value] = (r.t >= in_toxic) | (r.c >= in_clean) << 1
+    pairs = map_rows(rows.select("label", "sequence"), lambda label, words: [(label, neighbours(words, often))],
                      "label double, pairs array<long>")
-    together = _clear(pairs, "pairs", toxic, clean, CLEAR_PAIR)
+    together = [r.value for r in _counts(pairs, "pairs", toxic, clean).where(F.col("z") >= CLEAR_PAIR).collect()]
     return sorted({*alone, *(p >> HASH_BITS for p in together), *(p & ((1 << HASH_BITS) - 1) for p in together)})
 
 

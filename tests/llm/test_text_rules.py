@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from swapgrid.llm import decontamination, licences, mixing, pages, privacy, quality, toxicity
 
 
@@ -61,6 +63,24 @@ def test_toxicity_of_words_that_are_harmless_alone(spark, docs):
     assert sum(got[i] == toxic[i] for i in range(900, 1200)) >= 270
 
 
+def test_only_words_frequent_enough_make_pairs():
+    toxic, clean, least = 40, 300, 7.0
+    in_toxic, in_clean = toxicity.least_documents(toxic, clean, least), toxicity.least_documents(clean, toxic, least)
+    reached = set()
+    for t in range(toxic + 1):
+        for c in range(clean + 1):
+            shared = (t + c + 1) / (toxic + clean + 2)
+            if abs(t / toxic - c / clean) / (shared * (1 - shared) * (1 / toxic + 1 / clean)) ** 0.5 >= least:
+                assert t >= in_toxic or c >= in_clean
+                reached.add((t, c))
+    assert (in_toxic, 0) in reached
+    often = np.zeros(1 << toxicity.HASH_BITS, dtype=np.uint8)
+    often[[1, 2, 3]] = [1, 3, 2]  # 4 is rare in both classes
+    pair = lambda a, b: a << toxicity.HASH_BITS | b
+    assert toxicity.neighbours([2, 1, 4, 3, 2], often) == [pair(1, 2), pair(2, 3)]
+    assert toxicity.neighbours([], often) == []
+
+
 def test_personal_data_spans(docs):
     text = "é me.x@mail.example.org 10.0.0.300 10.0.0.7, card 4111 1111 1111 1111, call +1 (212) 555-0100."
     rows = privacy.find_personal_data(docs([text, None, ""])).orderBy("doc_id").collect()
