@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from builders import POOL_A, POOL_B, catalogue, headers, swap_log
 from swapgrid import jobs, schemas
+from swapgrid.functions.frames import mark_matches
 from swapgrid.operators import decode, history, ml, staging, trades
 from swapgrid.plans import reconcile, repair
 from swapgrid.session import new_run_dir
@@ -58,6 +59,27 @@ def test_trades_stay_current_however_logs_are_split(spark, seed):
     assert _sorted(trade_store.read_trades(spark, root)) == wanted
 
 
+def test_a_log_that_lands_again_leaves_its_neighbours_alone(spark):
+    pools, chains = catalogue(spark)
+    blocks = staging.stage_blocks(staging.parse_block_headers(headers(spark, 30, 20), chains))
+    both = spark.createDataFrame([swap_log(POOL_A, 20, i, "0xt", datetime(2026, 3, 5)) for i in (1, 2)],
+                                 schemas.SWAP_LOG)
+    root = new_run_dir(spark, "trades")
+    stream_trades.create_trades_table(spark.createDataFrame([], schemas.RAW_SWAP_STORED), blocks, root)
+    for batch in (both, both.where("logIndex = '0x1'")):
+        stream_trades.merge_logs(spark, batch, pools, chains, blocks, root)
+    steps = [spark.read.parquet(f) for f in trade_store.changes_since_full(spark, root)]
+    assert [sorted((r.log_index, r.replaces) for r in step.collect()) for step in steps] == [
+        [(1, False), (2, False)], [(1, True)]]
+    assert trade_store.read_trades(spark, root).count() == 2
+
+
+def test_marks_cover_every_key_and_little_else(spark):
+    rows = spark.range(100_000).selectExpr("id", "cast(id % 7 as string) as name")
+    marked = mark_matches(rows, rows.where("id % 100 = 0"), ["id", "name"], "hit").where("hit")
+    assert marked.where("id % 100 = 0").count() == 1000 and marked.count() < 1020
+
+
 def test_decoded_swap_wins_a_tie_whenever_it_was_stored(spark):
     pools, chains = catalogue(spark)
     logs = spark.createDataFrame([swap_log(POOL_A, 20, 1, "0xt", datetime(2026, 3, 5))], schemas.SWAP_LOG)
