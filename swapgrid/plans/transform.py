@@ -11,13 +11,16 @@ from swapgrid.sources import stores
 
 def transform_warehouse(spark: SparkSession, swap_store: str, block_store: str, warehouse: str,
                         dust_usdc: float = params.DUST_USDC, dust_token: float = params.DUST_TOKEN,
-                        fail_on_test_failure: bool = True) -> DataFrame:
+                        fail_on_test_failure: bool = True, raw_swaps: DataFrame | None = None) -> DataFrame:
     """Full rebuild of ``warehouse``/{trades, volume_by_protocol, orderflow_signals}.
 
+    ``raw_swaps`` are the rows of the swap store, from a caller that has read them already.
     The trades table is written once and read back, which cuts the lineage
     before the marts and the data tests read it.
     """
-    staged = staging.stage_swaps(stores.read_raw_swaps(spark, swap_store))
+    if raw_swaps is None:
+        raw_swaps = stores.read_raw_swaps(spark, swap_store)
+    staged = staging.stage_swaps(raw_swaps)
     blocks = staging.stage_blocks(stores.read_raw_blocks(spark, block_store))
     built = trades.canonical_trades(staged, blocks, dust_usdc, dust_token)
     built.write.mode("overwrite").parquet(f"{warehouse}/trades")
